@@ -146,3 +146,87 @@ def valid_people_without_postcode(valid: DataFrame) -> DataFrame:
         F.count(F.when(postcode.isNull(), F.lit(1))).alias("no_postcode"),
         F.count(F.when(postcode == "", F.lit(1))).alias("empty_postcode"),
     )
+
+
+# The same results restated in plain SQL (DuckDB dialect) over the table
+# person_feed, to test the operators above against.
+FLAGGED_FEED_SQL = r"""
+WITH rules AS (
+  SELECT *,
+    givenName IS NULL AS given_missing,
+    familyName IS NULL AS family_missing,
+    sex IS NULL AS sex_missing,
+    dateOfBirth IS NULL AS dob_missing,
+    coalesce(NOT regexp_matches(dateOfBirth, '[1-9][0-9]{3}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])'), false) AS dob_format,
+    coalesce(NOT regexp_matches(address.postcode, '[A-Z]{1,2}[0-9]{1,2}[A-Z]?[ \t\n\x0B\f\r]?[0-9][A-Z]{2}'), false) AS postcode_format,
+    coalesce(NOT regexp_matches(email, '^[A-Za-z0-9_!#$%&''*+/=?^`{|}~-]+(\.[A-Za-z0-9_!#$%&''*+/=?^`{|}~-]+)*@([A-Za-z0-9_]([A-Za-z0-9_-]*[A-Za-z0-9_])?\.)+[A-Za-z0-9_]([A-Za-z0-9_-]*[A-Za-z0-9_])?$'), false) AS email_format
+  FROM person_feed
+), flagged AS (
+  SELECT *,
+    given_missing OR family_missing OR sex_missing OR dob_missing AS breaks_mandatory,
+    dob_format OR postcode_format OR email_format AS breaks_format,
+    given_missing OR family_missing OR sex_missing OR dob_missing OR dob_format OR postcode_format OR email_format AS rejected
+  FROM rules
+)
+"""
+
+RULE_FAILURES_SQL = FLAGGED_FEED_SQL + r"""
+SELECT batch_id, source_file, record_no,
+  list_filter([
+    CASE WHEN given_missing THEN 'given_missing' END,
+    CASE WHEN family_missing THEN 'family_missing' END,
+    CASE WHEN sex_missing THEN 'sex_missing' END,
+    CASE WHEN dob_missing THEN 'dob_missing' END,
+    CASE WHEN dob_format THEN 'dob_format' END,
+    CASE WHEN postcode_format THEN 'postcode_format' END,
+    CASE WHEN email_format THEN 'email_format' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM flagged WHERE rejected
+"""
+
+RULE_FAILURE_COUNTS_SQL = r"""
+SELECT batch_id, rule, count(*) AS failing_rows
+FROM (SELECT batch_id, unnest(failed_rules) AS rule FROM (""" + RULE_FAILURES_SQL + r"""))
+GROUP BY batch_id, rule
+"""
+
+FEED_REJECTS_SQL = FLAGGED_FEED_SQL + r"""
+SELECT batch_id, email, givenName, familyName, sex, dateOfBirth, address FROM flagged WHERE rejected
+"""
+
+VALID_FEED_ROWS_SQL = FLAGGED_FEED_SQL + r"""
+SELECT DISTINCT batch_id, email, givenName, familyName, sex, dateOfBirth, address FROM flagged WHERE NOT rejected
+"""
+
+QUALITY_METRICS_SQL = FLAGGED_FEED_SQL + r"""
+, valid AS (SELECT batch_id, count(*) AS v, count(DISTINCT (email, givenName, familyName, sex, dateOfBirth, address)) AS d
+            FROM (SELECT batch_id, email, givenName, familyName, sex, dateOfBirth, address FROM flagged WHERE NOT rejected) GROUP BY batch_id)
+SELECT f.batch_id,
+  count(*) AS input_rows,
+  count(*) FILTER (WHERE breaks_mandatory) AS mandatory_failures,
+  count(*) FILTER (WHERE breaks_format) AS format_failures,
+  count(*) FILTER (WHERE rejected) AS rejected_rows,
+  coalesce(any_value(v.v) - any_value(v.d), 0) AS duplicates_removed,
+  coalesce(any_value(v.d), 0) AS clean_rows
+FROM flagged f LEFT JOIN valid v ON f.batch_id = v.batch_id
+GROUP BY f.batch_id
+"""
+
+REJECT_RATE_BY_FILE_SQL = FLAGGED_FEED_SQL + r"""
+SELECT source_file, batch_id, count(*) AS rows, count(*) FILTER (WHERE rejected) AS rejected_rows,
+  (count(*) FILTER (WHERE rejected))::DOUBLE / count(*) AS reject_rate
+FROM flagged GROUP BY source_file, batch_id
+"""
+
+NEAR_DUPLICATE_PEOPLE_SQL = r"""
+SELECT batch_id, givenName, familyName, dateOfBirth, replace(address.postcode, ' ', '') AS postcode, count(*) AS variants
+FROM (""" + VALID_FEED_ROWS_SQL + r""")
+GROUP BY batch_id, email, givenName, familyName, sex, dateOfBirth, address.street, replace(address.postcode, ' ', '')
+HAVING count(*) >= 2
+"""
+
+VALID_PEOPLE_WITHOUT_POSTCODE_SQL = r"""
+SELECT batch_id, count(*) AS valid_rows,
+  count(*) FILTER (WHERE address.postcode IS NULL) AS no_postcode,
+  count(*) FILTER (WHERE address.postcode = '') AS empty_postcode
+FROM (""" + VALID_FEED_ROWS_SQL + r""") GROUP BY batch_id
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import is_known_country, strip_spaces
+from recordflow.operators.quality import FLAGGED_FEED_SQL
+from recordflow.operators.transform import POSTCODE_ROWS_SQL
 
 
 def people_per_postcode(people: DataFrame, postcode_col: str, counted: str | None = None) -> DataFrame:
@@ -119,3 +121,70 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# The same results restated in plain SQL (DuckDB dialect) over person_store,
+# person_feed and postcode_lookup, to test the operators above against.
+_POSTCODES = "WITH p AS (" + POSTCODE_ROWS_SQL + ")\n"
+
+USERS_BY_AUTHORITY_SQL = _POSTCODES + """
+SELECT p.lacode, count(u.id) AS user_count
+FROM person_store u JOIN p ON u.address_postcode = p.postcode GROUP BY p.lacode
+"""
+
+USERS_BY_COUNTRY_SQL = _POSTCODES + """
+SELECT p.country, count(u.id) AS user_count
+FROM person_store u JOIN p ON u.address_postcode = p.postcode GROUP BY p.country
+"""
+
+USERS_WITH_POSTCODE_SQL = _POSTCODES + """
+SELECT u.id, u.address_postcode, p.lacode, p.country, p.date_of_termination
+FROM person_store u JOIN p ON u.address_postcode = p.postcode
+"""
+
+UNMATCHED_USER_POSTCODES_SQL = _POSTCODES + """
+SELECT address_postcode, count(*) AS user_count FROM person_store u
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.postcode = u.address_postcode)
+GROUP BY address_postcode
+"""
+
+TERMINATED_POSTCODE_USERS_SQL = _POSTCODES + """
+SELECT p.country, count(*) AS user_count
+FROM person_store u JOIN p ON u.address_postcode = p.postcode
+WHERE p.date_of_termination IS NOT NULL GROUP BY p.country
+"""
+
+POSTCODE_DUPLICATES_SQL = _POSTCODES + """
+SELECT postcode, count(*) AS listings, count(DISTINCT lacode) AS lacodes, count(DISTINCT country) AS countries
+FROM p WHERE postcode IS NOT NULL GROUP BY postcode HAVING count(*) >= 2
+"""
+
+UNKNOWN_COUNTRY_CODES_SQL = """
+SELECT ctry, count(*) AS lookup_rows FROM postcode_lookup
+WHERE ctry IS NULL OR ctry NOT IN ('E92000001', 'W92000004', 'S92000003', 'N92000002', 'L93000001', 'M83000003')
+GROUP BY ctry
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'person_feed' AS table_name, count(*) AS row_count FROM person_feed
+UNION ALL SELECT 'person_store', count(*) FROM person_store
+UNION ALL SELECT 'postcode_lookup', count(*) FROM postcode_lookup
+UNION ALL SELECT 'feed_files', count(*) FROM feed_files
+"""
+
+
+def _feed_people_by_sql(group: str) -> str:
+    return (
+        FLAGGED_FEED_SQL
+        + ", p AS ("
+        + POSTCODE_ROWS_SQL
+        + f"""), people AS (
+  SELECT DISTINCT email, givenName, familyName, sex, dateOfBirth, address FROM flagged WHERE NOT rejected)
+SELECT p.{group}, count(*) AS people_count
+FROM people JOIN p ON replace(people.address.postcode, ' ', '') = p.postcode GROUP BY p.{group}
+"""
+    )
+
+
+FEED_PEOPLE_BY_AUTHORITY_SQL = _feed_people_by_sql("lacode")
+FEED_PEOPLE_BY_COUNTRY_SQL = _feed_people_by_sql("country")

@@ -61,3 +61,25 @@ def store_key_duplicates(users: DataFrame) -> DataFrame:
         )
     )
     return shared.unionByName(incomplete)
+
+
+# The same results restated in plain SQL (DuckDB dialect) over person_store.
+STORE_INTEGRITY_CHECK_SQL = r"""
+WITH ids AS (SELECT id, count(*) AS n FROM person_store GROUP BY id)
+SELECT
+  (SELECT count(*) FROM person_store) AS total_rows,
+  (SELECT count(*) FROM person_store WHERE id IS NULL) AS null_ids,
+  (SELECT coalesce(sum(n), 0) FROM ids WHERE id IS NOT NULL AND n > 1)::BIGINT AS duplicate_ids,
+  (SELECT count(*) FROM person_store WHERE id IS NOT NULL
+     AND NOT regexp_matches(id, '^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$')) AS malformed_ids,
+  (SELECT count(*) FROM person_store WHERE dob IS NULL) AS null_dob_rows
+"""
+
+STORE_KEY_DUPLICATES_SQL = r"""
+SELECT 'shared_key' AS kind, first_name, last_name, dob, count(*) AS row_count
+FROM person_store WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND dob IS NOT NULL
+GROUP BY first_name, last_name, dob HAVING count(*) >= 2
+UNION ALL
+SELECT 'null_key', NULL, NULL, NULL, count(*) FROM person_store
+WHERE first_name IS NULL OR last_name IS NULL OR dob IS NULL HAVING count(*) > 0
+"""

@@ -74,3 +74,23 @@ def transform_postcodes(lookup: DataFrame) -> DataFrame:
         country_name(F.col("ctry")).alias("country"),
         strict_int(F.col("doterm")).alias("date_of_termination"),
     )
+
+
+# The same results restated in plain SQL (DuckDB dialect), to test against.
+POSTCODE_ROWS_SQL = r"""
+SELECT replace(pcd, ' ', '') AS postcode, laua AS lacode,
+  CASE ctry WHEN 'E92000001' THEN 'England' WHEN 'W92000004' THEN 'Wales'
+            WHEN 'S92000003' THEN 'Scotland' WHEN 'N92000002' THEN 'Northern Ireland'
+            WHEN 'L93000001' THEN 'Channel Islands' WHEN 'M83000003' THEN 'Isle of Man' END AS country,
+  CASE WHEN regexp_matches(trim(doterm), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(doterm) AS INTEGER) END AS date_of_termination
+FROM postcode_lookup
+"""
+
+
+def clean_people_sql(valid_rows_sql: str) -> str:
+    """Flattened clear people over a query of distinct valid raw rows."""
+    return r"""
+SELECT batch_id, givenName AS first_name, familyName AS last_name, sex, email,
+  CASE WHEN regexp_matches(dateOfBirth, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(dateOfBirth, '%Y-%m-%d')::DATE END AS dob,
+  address.street AS address_street, replace(address.postcode, ' ', '') AS address_postcode
+FROM (""" + valid_rows_sql + ")"
