@@ -20,7 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import quality, reports, store_checks
+from pyspark.errors import StreamingQueryException
+
+from recordflow.operators import clusters, collisions, matching, quality, reports, sketches, store_checks
 from recordflow.operators.merge import merge_preview as preview_merge
 from recordflow.operators.transform import flatten_people, pseudonymize_people as pseudonymize_valid
 from recordflow.operators.transform import transform_postcodes
@@ -28,6 +30,7 @@ from recordflow.plans import loads
 from recordflow.plans.warehouse import Warehouse
 from recordflow.sources import concat_json
 from recordflow.sources.tables import LandedTables
+from recordflow.streaming import feed_streams
 from recordflow.functions.pseudonyms import session_secret
 
 
@@ -303,3 +306,107 @@ def feed_file_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return concat_json.feed_file_unknown_fields(LandedTables(spark, data_dir).feed_files)
+
+
+# Approximate profiles ----------------------------------------------------------
+
+
+def approx_distinct_emails_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = LandedTables(spark, data_dir)
+    return sketches.approx_distinct_emails_by_country(t.person_store, _postcodes(t))
+
+
+def approx_distinct_people_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = quality.flag_rules(LandedTables(spark, data_dir).person_feed).where(~F.col("rejected"))
+    return sketches.approx_distinct_people_per_batch(valid)
+
+
+def approx_birth_date_quartiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = LandedTables(spark, data_dir)
+    valid = quality.flag_rules(t.person_feed).where(~F.col("rejected"))
+    return sketches.approx_birth_date_quartiles_by_country(valid, _postcodes(t))
+
+
+def approx_top_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.top_surnames(LandedTables(spark, data_dir).person_feed)
+
+
+def pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collisions.pseudonym_collisions(LandedTables(spark, data_dir).person_feed, session_secret(spark))
+
+
+# Linking people ----------------------------------------------------------------
+
+
+def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_folder(spark)
+    valid = quality.flag_rules(LandedTables(spark, data_dir).person_feed).where(~F.col("rejected"))
+    return clusters.person_clusters(valid)
+
+
+def learn_person_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_folder(spark)
+    t = LandedTables(spark, data_dir)
+    return matching.learn_person_match(t.person_feed, t.match_labels)
+
+
+def resolve_people_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_folder(spark)
+    t = LandedTables(spark, data_dir)
+    valid = quality.flag_rules(t.person_feed).where(~F.col("rejected"))
+    return matching.resolve_people(t.person_feed, t.match_labels, valid)
+
+
+# Streams -----------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return feed_streams.read_landed(spark, data_dir, f"{table}.parquet")
+
+
+def _stream_folders(spark: SparkSession, job: str) -> feed_streams.StreamFolders:
+    return feed_streams.StreamFolders(f"{shared_folder(spark)}/recordflow/{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = _stream_of(spark, data_dir, "person_feed")
+    return feed_streams.drop_redeliveries(stream, _stream_folders(spark, "stream_drop_redeliveries"))
+
+
+def stream_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = _stream_of(spark, data_dir, "person_feed")
+    return feed_streams.quarantine_rejects(stream, _stream_folders(spark, "stream_feed_rejects"))
+
+
+def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = _stream_of(spark, data_dir, "person_feed")
+    return feed_streams.quality_by_hour(stream, _stream_folders(spark, "stream_quality_by_hour"))
+
+
+def stream_people_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = _stream_of(spark, data_dir, "person_feed")
+    postcodes = _postcodes(LandedTables(spark, data_dir))
+    return feed_streams.people_by_country(stream, postcodes, _stream_folders(spark, "stream_people_by_country"))
+
+
+def stream_batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = _stream_of(spark, data_dir, "person_feed")
+    return feed_streams.batch_quality_metrics(stream, _stream_folders(spark, "stream_batch_quality_metrics"))
+
+
+def stream_parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = _stream_of(spark, data_dir, "feed_files")
+    return feed_streams.parse_landed_files(stream, _stream_folders(spark, "stream_parse_feed_files"))
+
+
+def stream_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the stored users; a merge conflict stops the stream."""
+    t = LandedTables(spark, data_dir)
+    wh = _seeded(spark, t, "stream_load_users")
+    folders = _stream_folders(spark, "stream_load_users")
+    try:
+        feed_streams.load_users(_stream_of(spark, data_dir, "person_feed"), wh, session_secret(spark), folders)
+    except StreamingQueryException as failure:
+        if "MergeConflict" not in str(failure) and "cardinality" not in str(failure):
+            raise
+    return wh.users()
