@@ -82,7 +82,25 @@ def pseudonym_street(secret: str, value: Column) -> Column:
     return F.concat(word, F.lit(" Street"))
 
 
+_PERMUTATIONS: dict[tuple[str, str], DataFrame] = {}
+
+
 def date_permutation(spark: SparkSession, secret: str) -> DataFrame:
+    """The keyed permutation of day offsets, built once per application and key.
+
+    The table depends only on the key, so it is computed on first use and
+    kept in executor memory (about 0.5 MB); a lost block is recomputed from
+    its lineage like any cached data.
+    """
+    memo = (spark.sparkContext.applicationId, hashlib.sha256(secret.encode("utf-8")).hexdigest())
+    cached = _PERMUTATIONS.get(memo)
+    if cached is None:
+        cached = _build_date_permutation(spark, secret).persist()
+        _PERMUTATIONS[memo] = cached
+    return cached
+
+
+def _build_date_permutation(spark: SparkSession, secret: str) -> DataFrame:
     """The keyed permutation of day offsets: (offset, rank) for offsets 0-65535.
 
     Offsets are ranked by h('date', offset in decimal), first rank 0. The

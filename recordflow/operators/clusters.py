@@ -2,49 +2,93 @@
 
 Records and keys form a bipartite graph: a record links to each of its keys
 (a normalised email, an exact name-and-birth-date triple, a learned match).
-Components are found by alternating minimum-label propagation: every key
-takes the smallest label of its records, every record the smallest label of
-its keys, until no label changes. Each round is two grouped minimums and two
-equi-joins, so a key shared by a huge number of records is folded by the
-map-side partial aggregate rather than collected; no pairs of records are
-ever formed. Rounds grow with the diameter of the largest component, which is
-small for person data. The label table is checkpointed each round into the
-session's checkpoint folder, so lineage stays short and lost executors cost
-one round at most.
+Components are found by minimum-label propagation with pointer jumping:
+every key takes the smallest label of its records, every record the smallest
+label of its keys and then the label of its label, until no label changes.
+Each round is two grouped minimums and three equi-joins, so a key shared by
+a huge number of records is folded by the map-side partial aggregate rather
+than collected, and adaptive skew handling splits a label held by a huge
+component; no pairs of records are ever formed. The edges are written once
+and the label table each round into the session's checkpoint folder and read
+back, so no round recomputes the input, the plan stays the same size however
+many rounds run, and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import ascii_lower
+from recordflow.plans import files
+
+log = logging.getLogger(__name__)
+
+
+class _RoundTables:
+    """Tables written between rounds under the session's checkpoint folder.
 
+    Each round reads the previous round's table afresh, so the query plan
+    does not grow with the number of rounds; a folder is removed once the
+    next round has been written from it.
+    """
+
+    def __init__(self, spark):
+        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+        self.spark = spark
+        self.root = f"{base.rstrip('/')}/components-{uuid.uuid4().hex}"
+        self.count = 0
+        self.previous = None
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    def put(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/t{self.count:04d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Write the next label table and drop the one before the current."""
+        out = self.put(df)
+        if self.previous is not None:
+            files.remove_own(self.spark, self.previous)
+        self.previous = f"{self.root}/t{self.count - 1:04d}"
+        return out
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 1000) -> DataFrame:
     """(node, label) for every node of ``edges(node, key)``; label = smallest node in its component.
 
-    Nodes must be orderable (a struct orders by its fields in turn). The
-    round limit only guards against a malformed input; reaching it raises.
+    Each round propagates the smallest label through the keys, then jumps
+    pointers: a node also takes the label of the node its label names, which
+    halves chains each round, so rounds grow with the logarithm of the
+    longest chain rather than its length. Nodes must be orderable (a struct
+    orders by its fields in turn). The round limit only guards against a
+    malformed input; reaching it raises.
     """
-    edges = edges.select(node, key).distinct()
-    labels = _checkpointed(edges.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    tables = _RoundTables(edges.sparkSession)
+    edges = tables.put(edges.select(node, key).distinct())
+    labels = tables.put(edges.select(node).distinct().withColumn("label", F.col(node)))
+    for round_no in range(max_rounds):
         key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, key).groupBy(node).agg(F.min("key_label").alias("offered"))
-        updated = _checkpointed(
-            labels.join(offered, node, "left").select(
-                node,
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                (F.col("offered") < F.col("label")).alias("moved"),
-            )
+        stepped = labels.join(offered, node, "left").select(
+            node,
+            F.col("label").alias("before"),
+            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+        )
+        parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
+            node,
+            "before",
+            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
         )
+        updated = tables.advance(jumped.withColumn("moved", F.col("label") < F.col("before")).drop("before"))
         moved = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")
+        log.info("components round %d: labels moved=%d", round_no + 1, moved)
         if moved == 0:
             return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -91,9 +91,11 @@ def load_feed(
     quarantine output instead of the batch id (a single-batch run stamp).
     """
     flagged = flag_rules(feed.select("batch_id", *RAW_FIELDS)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [flagged]
     plan = None
     try:
-        source = pseudonymize_people(valid_rows(flagged), secret)
+        source = pseudonymize_people(valid_rows(flagged), secret).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(source)
         plan = plan_upsert(wh.users(), source)
         failed = plan.failed_batch
 
@@ -132,7 +134,8 @@ def load_feed(
             report.committed = [m["batch_id"] for m in metrics]
             report.stats = entries
     finally:
-        flagged.unpersist()
+        for df in cached:
+            df.unpersist()
         if plan is not None:
             plan.release()
     if report.failed_batch is not None:

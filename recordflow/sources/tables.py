@@ -20,7 +20,19 @@ class LandedTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Read a table; a scan with fewer splits than the cluster has cores is spread.
+
+        A file stored as a single row group is one input split, so all the
+        per-row work fused into its scan (rules, hashing, parsing) would run
+        in one task. Such scans are redistributed round-robin, which cannot
+        skew; large inputs already have more splits than cores and are left
+        as they are. Filters and column pruning still reach the scan.
+        """
+        df = self.spark.read.parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     @property
     def person_feed(self) -> DataFrame:
