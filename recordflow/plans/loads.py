@@ -102,11 +102,16 @@ def load_feed(
         def applied(c):
             return (c < F.lit(failed)) if failed is not None else F.lit(True)
 
-        # One row per batch of this load: a bounded list of work units.
-        metrics = quality_metrics(flagged).where(applied(F.col("batch_id"))).orderBy("batch_id").collect()
+        # One row per batch of this load, with its merge counts: a bounded list of work units.
+        metrics = (
+            quality_metrics(flagged)
+            .where(applied(F.col("batch_id")))
+            .join(plan.batch_stats, "batch_id", "left")
+            .orderBy("batch_id")
+            .collect()
+        )
         report = LoadReport(failed_batch=failed)
         if metrics:
-            merge_stats = {r["batch_id"]: r for r in plan.batch_stats.collect()}
             latest = wh.latest_commit()
             rows_before = (
                 latest["rows_after"]
@@ -117,9 +122,8 @@ def load_feed(
             write_quarantine(wh, rejected_rows(flagged), with_rejects, stamp=stamp, resume=resume)
             entries, changed, total = [], False, rows_before
             for m in metrics:
-                s = merge_stats.get(m["batch_id"])
-                updated = s["updated_rows"] if s else 0
-                inserted = s["inserted_rows"] if s else 0
+                updated = m["updated_rows"] or 0
+                inserted = m["inserted_rows"] or 0
                 changed = changed or updated > 0 or inserted > 0
                 total += inserted
                 entries.append(

@@ -48,6 +48,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._latest = None
+        self._latest_known = False
 
     @property
     def users_table(self) -> str:
@@ -75,6 +77,7 @@ class Warehouse:
         """
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
+        self._latest_known = False
         if not self._exists("users"):
             location = users_seed or f"{self.root}/users/empty"
             sql(f"CREATE TABLE {self.users_table} ({ddl(USERS_SCHEMA)}) USING parquet LOCATION '{location}'")
@@ -100,8 +103,16 @@ class Warehouse:
         return self.spark.table(self.log_table)
 
     def latest_commit(self):
-        rows = self.log().orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The newest load log row, read once and then kept up to date by commits.
+
+        A warehouse has one writer at a time, so the row read at open stays
+        current until this object commits again.
+        """
+        if not self._latest_known:
+            rows = self.log().orderBy(F.col("seq").desc()).limit(1).collect()
+            self._latest = rows[0] if rows else None
+            self._latest_known = True
+        return self._latest
 
     def committed_batches(self) -> DataFrame:
         return self.log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
@@ -137,15 +148,17 @@ class Warehouse:
         if entries is None:
             entry_schema = T.StructType([f for f in LOG_SCHEMA.fields if f.name not in _LOG_OWN])
             entries = self.spark.createDataFrame([tuple([None] * len(entry_schema.fields))], entry_schema)
-        entries.select(
+        logged = entries.select(
             F.lit(seq).alias("seq"),
             "batch_id",
             "stamp",
             F.lit(snapshot).alias("snapshot"),
             *[F.col(c).cast("bigint") for c in _LOG_COUNTS],
             F.current_timestamp().alias("committed_at"),
-        ).write.insertInto(self.log_table)
+        )
+        logged.write.insertInto(self.log_table)
         self._point_users_at(snapshot)
+        self._latest_known = False
         return snapshot
 
     def current_users_location(self) -> str:
