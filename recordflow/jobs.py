@@ -31,7 +31,10 @@ from recordflow.plans.warehouse import Warehouse
 from recordflow.sources import concat_json
 from recordflow.sources.tables import LandedTables
 from recordflow.streaming import feed_streams
+from recordflow.functions import pseudonyms, rules, text
 from recordflow.functions.pseudonyms import session_secret
+from recordflow.operators.merge import new_id
+from recordflow.schemas import USER_COLUMNS
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -410,3 +413,124 @@ def stream_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
         if "MergeConflict" not in str(failure) and "cardinality" not in str(failure):
             raise
     return wh.users()
+
+
+# Single operators over the landed tables ------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows with a NULL given name, family name, sex or birth date."""
+    return quality.rows_breaking(LandedTables(spark, data_dir).person_feed, rules.MANDATORY_RULES)
+
+
+def check_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rows_breaking(LandedTables(spark, data_dir).person_feed, ["dob_format"])
+
+
+def check_postcode_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rows_breaking(LandedTables(spark, data_dir).person_feed, ["postcode_format"])
+
+
+def check_email_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rows_breaking(LandedTables(spark, data_dir).person_feed, ["email_format"])
+
+
+def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_raw_rows(LandedTables(spark, data_dir).person_feed)
+
+
+def transform_postcode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postcode table rows made from the lookup, without writing them."""
+    return _postcodes(LandedTables(spark, data_dir))
+
+
+def normalize_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row's raw postcode beside its space-free form."""
+    feed = LandedTables(spark, data_dir).person_feed
+    raw = F.col("address.postcode")
+    return feed.select("source_file", "record_no", raw.alias("raw_postcode"), text.strip_spaces(raw).alias("postcode"))
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row's raw birth date beside its strictly parsed date."""
+    feed = LandedTables(spark, data_dir).person_feed
+    return feed.select("source_file", "record_no", "dateOfBirth", text.strict_date(F.col("dateOfBirth")).alias("dob"))
+
+
+def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup row's raw termination text beside its integer."""
+    lookup = LandedTables(spark, data_dir).postcode_lookup
+    return lookup.select("pcd", "doterm", text.strict_int(F.col("doterm")).alias("date_of_termination"))
+
+
+def map_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup row's raw country code beside its country name."""
+    lookup = LandedTables(spark, data_dir).postcode_lookup
+    return lookup.select("pcd", "ctry", text.country_name(F.col("ctry")).alias("country"))
+
+
+def row_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows tagged with a unique, non-consecutive 64-bit id."""
+    return LandedTables(spark, data_dir).person_feed.withColumn("_id", F.monotonically_increasing_id())
+
+
+def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid feed rows, each with a new random UUID version 4 id."""
+    return valid_feed_rows(spark, data_dir).withColumn("id", new_id())
+
+
+def _pseudonyms_of(values: DataFrame, kind: str, secret: str) -> DataFrame:
+    value = F.col("value")
+    made = {
+        "name": pseudonyms.pseudonym_name,
+        "email": pseudonyms.pseudonym_email,
+        "street": pseudonyms.pseudonym_street,
+    }[kind](secret, value)
+    return values.where(value.isNotNull()).distinct().select("value", made.alias("pseudonym"))
+
+
+def pseudonymize_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct given or family name of the feed with its keyed pseudonym."""
+    feed = LandedTables(spark, data_dir).person_feed
+    names = feed.select(F.col("givenName").alias("value")).unionByName(feed.select(F.col("familyName").alias("value")))
+    return _pseudonyms_of(names, "name", session_secret(spark))
+
+
+def pseudonymize_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = LandedTables(spark, data_dir).person_feed
+    return _pseudonyms_of(feed.select(F.col("email").alias("value")), "email", session_secret(spark))
+
+
+def pseudonymize_street(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = LandedTables(spark, data_dir).person_feed
+    return _pseudonyms_of(feed.select(F.col("address.street").alias("value")), "street", session_secret(spark))
+
+
+def pseudonymize_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct strictly parsed birth date of the feed with its keyed pseudonym date."""
+    feed = LandedTables(spark, data_dir).person_feed
+    dates = feed.select(text.strict_date(F.col("dateOfBirth")).alias("dob")).where("dob IS NOT NULL").distinct()
+    return pseudonyms.pseudonymize_dates(dates.withColumn("pseudonym", F.col("dob")), "pseudonym", session_secret(spark))
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every batch's rejects, return the distinct valid rows."""
+    feed_rejects(spark, data_dir)
+    return valid_feed_rows(spark, data_dir)
+
+
+def transform_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid feed rows in the stored users shape, pseudonymised, with new ids."""
+    people = pseudonymize_people(spark, data_dir).withColumn("id", new_id())
+    return people.select("batch_id", *USER_COLUMNS)
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored users table, registered over the stored rows and read from the catalog."""
+    return _seeded(spark, LandedTables(spark, data_dir), "scan_table").users()
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the database and its tables; list them."""
+    wh = _seeded(spark, LandedTables(spark, data_dir), "create_tables")
+    return spark.sql(f"SHOW TABLES IN `{wh.database}`").select("tableName")

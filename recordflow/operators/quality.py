@@ -230,3 +230,18 @@ SELECT batch_id, count(*) AS valid_rows,
   count(*) FILTER (WHERE address.postcode = '') AS empty_postcode
 FROM (""" + VALID_FEED_ROWS_SQL + r""") GROUP BY batch_id
 """
+
+
+def rows_breaking(feed: DataFrame, names: list[str]) -> DataFrame:
+    """Feed rows breaking any of the named rules, with those of the named rules they break."""
+    picked = F.array(*[F.lit(n) for n in names])
+    return (
+        flag_rules(feed)
+        .select("batch_id", "source_file", "record_no", F.array_intersect(F.col(FAILED), picked).alias(FAILED))
+        .where(F.size(FAILED) > 0)
+    )
+
+
+def distinct_raw_rows(feed: DataFrame) -> DataFrame:
+    """Exact duplicates removed over batch and all raw fields, the address struct included."""
+    return feed.select("batch_id", *RAW_FIELDS).dropDuplicates()

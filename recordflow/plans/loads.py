@@ -234,3 +234,18 @@ def append_batch(wh: Warehouse, source: DataFrame) -> None:
     if source.isEmpty():
         return
     wh.append_users(source.withColumn("id", new_id()).select(*USER_COLUMNS))
+
+
+def load_json_folder(wh: Warehouse, folder: str, batch_id: str, secret: str) -> LoadReport:
+    """Load one batch of landed concatenated-JSON files from a folder into the users table."""
+    from recordflow.sources.concat_json import parse_json_files, read_json_files
+
+    records = parse_json_files(read_json_files(wh.spark, folder), batch_id)
+    return load_feed(wh, records, secret)
+
+
+def load_postcodes_csv(wh: Warehouse, path: str) -> None:
+    """Replace the postcode table from a lookup CSV with a header row."""
+    from recordflow.sources.delimited import read_lookup_csv
+
+    load_postcodes(wh, read_lookup_csv(wh.spark, path))

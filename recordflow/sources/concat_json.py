@@ -106,3 +106,22 @@ def feed_file_unknown_fields(files: DataFrame) -> DataFrame:
         F.count("*").alias("objects"),
         F.count_distinct("file_id").alias("files"),
     )
+
+
+def read_json_files(spark, folder: str) -> DataFrame:
+    """Landed concatenated-JSON files under ``folder`` (searched recursively) as (path, content).
+
+    Each file is read whole; its objects are then split and spread across
+    tasks by ``split_objects``.
+    """
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    )
+
+
+def parse_json_files(files: DataFrame, batch_id: str) -> DataFrame:
+    """Records of landed files read by ``read_json_files``, stamped with their load batch."""
+    objects = split_objects(files, ["path"])
+    return parse_objects(objects).select("path", "object_no", "parsed", *RAW_FIELDS).withColumn(
+        "batch_id", F.lit(batch_id)
+    )
