@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.plans import files
 from recordflow.schemas import POSTCODE_SCHEMA, USER_COLUMNS, USERS_SCHEMA, ddl
 
 LOG_SCHEMA = T.StructType(
@@ -88,6 +89,8 @@ class Warehouse:
             )
         if not self._exists("load_log"):
             sql(f"CREATE TABLE {self.log_table} ({ddl(LOG_SCHEMA)}) USING parquet LOCATION '{self.root}/load_log'")
+            if not files.exists(self.spark, f"{self.root}/load_log"):
+                self._latest, self._latest_known = None, True
         latest = self.latest_commit()
         if latest is not None:
             self._point_users_at(latest["snapshot"])
