@@ -60,7 +60,6 @@ class UpsertPlan:
     rows: DataFrame
     batch_stats: DataFrame
     failed_batch: str | None
-    applied_source_rows: DataFrame
     _cached: list
 
     def release(self) -> None:
@@ -68,7 +67,7 @@ class UpsertPlan:
             df.unpersist()
 
 
-def _with_updates(df: DataFrame, update: list[str]) -> list[Column]:
+def _with_updates(update: list[str]) -> list[Column]:
     out = []
     for c in USER_COLUMNS:
         if c in update:
@@ -120,7 +119,7 @@ def plan_upsert(
     )
 
     kept = target.where(~has_key).select(*USER_COLUMNS)
-    updated = target.where(has_key).join(latest, key, "left").select(*_with_updates(target, update))
+    updated = target.where(has_key).join(latest, key, "left").select(*_with_updates(update))
     first_rows = (
         src_keyed.join(per_key.where(F.col("_t") == 0), key)
         .where(F.col(batch) == F.col("_b0"))
@@ -128,7 +127,7 @@ def plan_upsert(
         .join(latest, key, "left")
         .withColumn("id", new_id())
     )
-    inserted = first_rows.select(*_with_updates(first_rows, update))
+    inserted = first_rows.select(*_with_updates(update))
     keyless = source.where(~has_key & applied).withColumn("id", new_id()).select(*USER_COLUMNS)
     rows = kept.unionByName(updated).unionByName(inserted).unionByName(keyless)
 
@@ -150,7 +149,7 @@ def plan_upsert(
             .alias("inserted_rows"),
         )
     )
-    return UpsertPlan(rows, stats, failed, source.where(applied), [kb])
+    return UpsertPlan(rows, stats, failed, [kb])
 
 
 def merge_preview(target: DataFrame, source: DataFrame, key: list[str] = MATCH_KEY) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.merge import complete
 from recordflow.schemas import MATCH_KEY
 
 # A lower-case UUID version 4: 8-4-4-4-12 hex digits, version digit 4,
@@ -13,7 +14,7 @@ UUID4_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a
 
 
 def _complete_key():
-    return F.col(MATCH_KEY[0]).isNotNull() & F.col(MATCH_KEY[1]).isNotNull() & F.col(MATCH_KEY[2]).isNotNull()
+    return complete(MATCH_KEY)
 
 
 def store_integrity_check(users: DataFrame) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.merge import MergeConflict, plan_surname_merge, plan_upsert
+from recordflow.operators.merge import MergeConflict, new_id, plan_surname_merge, plan_upsert
 from recordflow.operators.quality import flag_rules, quality_metrics, rejected_rows, valid_rows
 from recordflow.operators.transform import pseudonymize_people, transform_postcodes
 from recordflow.plans import files
 from recordflow.plans.warehouse import Warehouse
-from recordflow.schemas import RAW_FIELDS
+from recordflow.schemas import RAW_FIELDS, USER_COLUMNS
+from recordflow.sources.concat_json import parse_json_files, read_json_files
+from recordflow.sources.delimited import read_lookup_csv
 
 
 def run_stamp() -> str:
@@ -228,9 +230,6 @@ def merge_by_surname(wh: Warehouse, source: DataFrame) -> None:
 
 def append_batch(wh: Warehouse, source: DataFrame) -> None:
     """Append source rows with new ids, no matching; nothing is written for an empty source."""
-    from recordflow.operators.merge import new_id
-    from recordflow.schemas import USER_COLUMNS
-
     if source.isEmpty():
         return
     wh.append_users(source.withColumn("id", new_id()).select(*USER_COLUMNS))
@@ -238,14 +237,10 @@ def append_batch(wh: Warehouse, source: DataFrame) -> None:
 
 def load_json_folder(wh: Warehouse, folder: str, batch_id: str, secret: str) -> LoadReport:
     """Load one batch of landed concatenated-JSON files from a folder into the users table."""
-    from recordflow.sources.concat_json import parse_json_files, read_json_files
-
     records = parse_json_files(read_json_files(wh.spark, folder), batch_id)
     return load_feed(wh, records, secret)
 
 
 def load_postcodes_csv(wh: Warehouse, path: str) -> None:
     """Replace the postcode table from a lookup CSV with a header row."""
-    from recordflow.sources.delimited import read_lookup_csv
-
     load_postcodes(wh, read_lookup_csv(wh.spark, path))
