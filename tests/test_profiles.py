@@ -145,3 +145,18 @@ def test_learned_match_quality(spark, folder):
     assert all(0.0 <= r.score <= 1.0 for r in rows)
     assert all(r.fold == ("test" if r.pair_id % 5 == 0 else "train") for r in rows)
     assert auc([(r.score, r.same_person) for r in rows if r.fold == "test"]) >= 0.95
+
+
+def test_resolution_agrees_with_labelled_pairs(spark):
+    folder = data_dir("sf0.01")
+    resolved = jobs.resolve_people_learned(spark, folder)
+    person = {(r.source_file, r.record_no): (r.person_file, r.person_record_no) for r in resolved.collect()}
+    labels = LandedTables(spark, folder).match_labels.collect()
+    judged = [
+        (person[(l.left_file, l.left_record_no)] == person[(l.right_file, l.right_record_no)], l.same_person)
+        for l in labels
+        if (l.left_file, l.left_record_no) in person and (l.right_file, l.right_record_no) in person
+    ]
+    assert len(judged) >= 50
+    agree = sum(together == same for together, same in judged)
+    assert agree >= 0.95 * len(judged)
