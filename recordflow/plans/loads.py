@@ -72,7 +72,10 @@ def write_quarantine(
         rows.select(*RAW_FIELDS).write.json(target[todo[0]])
         return
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    rows.select("batch_id", *RAW_FIELDS).write.partitionBy("batch_id").json(staging)
+    # Rows of a batch are gathered so each batch gets few files; adaptive
+    # execution still splits a batch holding many rejects over several tasks.
+    by_batch = rows.select("batch_id", *RAW_FIELDS).hint("rebalance", "batch_id")
+    by_batch.write.partitionBy("batch_id").json(staging)
     for batch_id, path in files.partition_dirs(spark, staging, "batch_id").items():
         files.rename(spark, path, target[batch_id])
     files.remove_own(spark, staging)
