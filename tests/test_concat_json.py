@@ -23,7 +23,7 @@ def _no_constants(name):
 
 
 def python_parse(file_id, batch_id, content):
-    """Reference reading: split at lines starting with '{', parse each piece with json."""
+    """Expected reading: split at lines starting with '{', parse each piece with json."""
     pieces = [p for p in re.split(r"\n(?=\{)", content) if p.startswith("{")]
     out = []
     for no, piece in enumerate(pieces, 1):

@@ -95,7 +95,7 @@ def test_later_batch_updates_rows_inserted_earlier(spark):
 
 
 def sequential_merge(store, batches):
-    """Plain-Python reference: apply each batch in order against the table before it."""
+    """Plain-Python model: apply each batch in order against the table before it."""
     table = [dict(r) for r in store]
     stats = []
     for batch_id, src in batches:

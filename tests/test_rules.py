@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import rules
 from recordflow.functions.text import country_name, strict_date, strict_int, strip_spaces
 
+# Made-up values for the test, each an edge of one format rule.
 CASES = {
     "dob_format": (
         "dateOfBirth",
