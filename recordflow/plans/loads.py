@@ -9,6 +9,7 @@ as loading them one after another.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -27,6 +28,9 @@ from recordflow.sources.concat_json import parse_json_files, read_json_files
 from recordflow.sources.delimited import read_lookup_csv
 
 
+log = logging.getLogger(__name__)
+
+
 def run_stamp() -> str:
     """A load stamp ``YYYYmmdd_HHMMSS`` (UTC), with microseconds so two runs never share one."""
     return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
@@ -178,6 +182,7 @@ def backfill(wh: Warehouse, feed: DataFrame, secret: str, batches_per_commit: in
             part = load_feed(wh, rows, secret, resume=True)
         except MergeConflict as conflict:
             report.failed_batch = conflict.batch_id
+            log.warning("backfill stopped at batch %s on a merge cardinality conflict", conflict.batch_id)
             break
         report.committed += part.committed
         report.stats += part.stats
@@ -198,6 +203,7 @@ def backfill_stats(wh: Warehouse) -> DataFrame:
             "inserted_rows",
             "rows_after",
         )
+        .orderBy("batch_id")
     )
 
 
