@@ -153,28 +153,33 @@ def plan_upsert(
 
 
 def merge_preview(target: DataFrame, source: DataFrame, key: list[str] = MATCH_KEY) -> DataFrame:
-    """Per source row: stored rows matching its key and the action the upsert would take."""
-    stored = target.where(complete(key)).groupBy(*key).agg(F.count("*").alias("matched_rows"))
-    shared = source.where(complete(key)).groupBy(*key).agg(F.count("*").alias("_n"))
-    s = source.alias("s")
-    joined = (
-        s.join(stored.alias("t"), [F.col(f"s.{k}") == F.col(f"t.{k}") for k in key], "left")
-        .join(shared.alias("c"), [F.col(f"s.{k}") == F.col(f"c.{k}") for k in key], "left")
-    )
-    matched = F.coalesce(F.col("t.matched_rows"), F.lit(0)).cast("bigint")
+    """Per source row: stored rows matching its key and the action the upsert would take.
+
+    Rows whose key has a NULL part match nothing and are inserted; they are
+    kept out of the joins, so they do not gather under one NULL key.
+    """
+    has_key = complete(key)
+    stored = target.where(has_key).groupBy(*key).agg(F.count("*").alias("matched_rows"))
+    keyed = source.where(has_key)
+    shared = keyed.groupBy(*key).agg(F.count("*").alias("_n"))
+    matched = F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint")
     action = (
         F.when(matched == 0, F.lit("insert"))
-        .when(F.col("c._n") >= 2, F.lit("conflict"))
+        .when(F.col("_n") >= 2, F.lit("conflict"))
         .otherwise(F.lit("update"))
     )
-    return joined.select(
-        F.col("s.first_name").alias("first_name"),
-        F.col("s.last_name").alias("last_name"),
-        F.col("s.dob").alias("dob"),
-        F.col("s.email").alias("email"),
-        matched.alias("matched_rows"),
-        action.alias("action"),
+    previewed = keyed.join(stored, key, "left").join(shared, key, "left").select(
+        "first_name", "last_name", "dob", "email", matched.alias("matched_rows"), action.alias("action")
+    )
+    keyless = source.where(~has_key).select(
+        "first_name",
+        "last_name",
+        "dob",
+        "email",
+        F.lit(0).cast("bigint").alias("matched_rows"),
+        F.lit("insert").alias("action"),
     )
+    return previewed.unionByName(keyless)
 
 
 def plan_surname_merge(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
