@@ -59,7 +59,10 @@ class _RoundTables:
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 1000) -> DataFrame:
-    """(node, label) for every node of ``edges(node, key)``; label = smallest node in its component.
+    """(node, label) for every node sharing a key with another; label = smallest node in its component.
+
+    Nodes whose keys are all their own are not listed: each is a component
+    of its own.
 
     Each round propagates the smallest label through the keys, then jumps
     pointers: a node also takes the label of the node its label names, which
@@ -69,7 +72,12 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     malformed input; reaching it raises.
     """
     tables = _RoundTables(edges.sparkSession)
-    edges = tables.put(edges.select(node, key).distinct())
+    distinct_edges = edges.select(node, key).distinct()
+    # A key held by one node links nothing: dropping it leaves only the nodes
+    # that share something, usually a small part of all nodes. Nodes left out
+    # are their own component; callers give them their own label.
+    shared = distinct_edges.groupBy(key).agg(F.count("*").alias("_nodes")).where(F.col("_nodes") >= 2)
+    edges = tables.put(distinct_edges.join(shared.select(key), key, "left_semi"))
     labels = tables.put(edges.select(node).distinct().withColumn("label", F.col(node)))
     for round_no in range(max_rounds):
         key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
