@@ -58,3 +58,54 @@ def test_non_ascii_and_null_names(spark):
     assert got[None] is None
     for v in values:
         assert got[v] == py_name(v)
+
+
+def test_collisions_match_python(spark):
+    """Every pseudonym shared by distinct values, recomputed in plain Python."""
+    from collections import defaultdict
+
+    from conftest import data_dir
+
+    from recordflow import jobs
+    from recordflow.sources.tables import LandedTables
+
+    folder = data_dir("sf0.01")
+    feed = LandedTables(spark, folder).person_feed.collect()
+    ranks = {o: r for r, o in enumerate(sorted(range(P.DATE_DOMAIN), key=lambda o: py_h("date", o)))}
+    origin = datetime.date(1900, 1, 1)
+
+    def py_date(text):
+        if text is None or len(text) != 10 or text[4] != "-" or text[7] != "-" or not (text[:4] + text[5:7] + text[8:]).isdigit():
+            return None
+        year, month, day = int(text[:4]), int(text[5:7]), int(text[8:])
+        try:
+            d = datetime.date(year, month, day)
+        except ValueError:
+            return None
+        return (origin + datetime.timedelta(days=ranks[(d - origin).days % P.DATE_DOMAIN])).isoformat()
+
+    values = defaultdict(set)
+    for r in feed:
+        for v in (r.givenName, r.familyName):
+            if v is not None:
+                values[("name", py_name(v))].add(v)
+        if r.email is not None:
+            h = py_h("email", r.email)
+            values[("email", f"{h[:16]}@{h[16:24]}.example")].add(r.email)
+        street = r.address.street if r.address is not None else None
+        if street is not None:
+            values[("street", py_name_kind("street", street) + " Street")].add(street)
+        # Python dates have no year 0; Spark reads 0000 as 1 BC. None of this
+        # folder's collisions involve such a date.
+        if r.dateOfBirth is not None and r.dateOfBirth[:4] != "0000":
+            p = py_date(r.dateOfBirth)
+            if p is not None:
+                values[("date", p)].add(r.dateOfBirth)
+    want = {k: len(v) for k, v in values.items() if len(v) >= 2}
+    got = {(r.kind, r.pseudonym): r.value_count for r in jobs.pseudonym_collisions(spark, folder).collect()}
+    assert got == want
+
+
+def py_name_kind(kind, value):
+    word = py_h(kind, value)[:16].translate(str.maketrans("0123456789abcdef", "abcdefghijklmnop"))
+    return word[0].upper() + word[1:]
