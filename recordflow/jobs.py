@@ -14,7 +14,6 @@ backfill starts with. The pseudonym key is read from the session setting
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from recordflow.operators.merge import merge_preview as preview_merge
 from recordflow.operators.transform import flatten_people, pseudonymize_people as pseudonymize_valid
 from recordflow.operators.transform import transform_postcodes
 from recordflow.plans import loads
+from recordflow.plans.files import shared_folder
 from recordflow.plans.warehouse import Warehouse
 from recordflow.sources import concat_json
 from recordflow.sources.tables import LandedTables
@@ -37,22 +37,6 @@ from recordflow.operators.merge import new_id
 from recordflow.schemas import USER_COLUMNS
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, shared by the cluster.
-
-    When it is unset and Spark runs in local mode, a private folder is made
-    and set; on a cluster an unset folder is an error, since a machine-local
-    folder would not be seen by the executors.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordflow-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
 def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
     token = uuid.uuid4().hex[:12]
     return Warehouse(spark, f"{shared_folder(spark)}/recordflow/{job}-{token}", database=f"rf_{token}")

@@ -16,6 +16,7 @@ many rounds run, and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import uuid
 
@@ -37,9 +38,8 @@ class _RoundTables:
     """
 
     def __init__(self, spark):
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
         self.spark = spark
-        self.root = f"{base.rstrip('/')}/components-{uuid.uuid4().hex}"
+        self.root = f"{files.shared_folder(spark)}/components-{uuid.uuid4().hex}"
         self.count = 0
         self.previous = None
 
@@ -58,7 +58,7 @@ class _RoundTables:
         return out
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, label) for every node sharing a key with another; label = smallest node in its component.
 
     Nodes whose keys are all their own are not listed: each is a component
@@ -68,8 +68,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     pointers: a node also takes the label of the node its label names, which
     halves chains each round, so rounds grow with the logarithm of the
     longest chain rather than its length. Nodes must be orderable (a struct
-    orders by its fields in turn). The round limit only guards against a
-    malformed input; reaching it raises.
+    orders by its fields in turn). Labels only ever fall, so the rounds end.
     """
     tables = _RoundTables(edges.sparkSession)
     distinct_edges = edges.select(node, key).distinct()
@@ -79,7 +78,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     shared = distinct_edges.groupBy(key).agg(F.count("*").alias("_nodes")).where(F.col("_nodes") >= 2)
     edges = tables.put(distinct_edges.join(shared.select(key), key, "left_semi"))
     labels = tables.put(edges.select(node).distinct().withColumn("label", F.col(node)))
-    for round_no in range(max_rounds):
+    for round_no in itertools.count(1):
         key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, key).groupBy(node).agg(F.min("key_label").alias("offered"))
         stepped = labels.join(offered, node, "left").select(
@@ -96,10 +95,9 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         updated = tables.advance(jumped.withColumn("moved", F.col("label") < F.col("before")).drop("before"))
         moved = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")
-        log.info("components round %d: labels moved=%d", round_no + 1, moved)
+        log.info("components round %d: labels moved=%d", round_no, moved)
         if moved == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def record_links(valid: DataFrame) -> DataFrame:

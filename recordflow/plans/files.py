@@ -6,9 +6,11 @@ scheme Spark itself can write to.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -16,6 +18,33 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, shared by the cluster.
+
+    When it is unset and Spark runs in local mode, a private folder is made
+    and set; on a cluster an unset folder is an error, since a machine-local
+    folder would not be seen by the executors.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a table into the shared folder and read it back.
+
+    Later steps then start from the written rows: the work behind them runs
+    once, plans stay short, and a lost executor costs no recomputation.
+    """
+    path = f"{shared_folder(df.sparkSession)}/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
