@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.sieve import Sieve
-from recordflow.llm.textwords import ALPHANUMERIC, WordGroup, runs, word_groups
+from recordflow.llm.textwords import ALPHANUMERIC, WordGroup, winnow, word_groups
 from recordflow.plans.files import staged
 
 WINDOW = 13
@@ -47,22 +47,8 @@ def gram_length(window: int) -> int:
 
 
 def _winnow(group: WordGroup, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept k-grams of a group of texts, and all k-gram hashes."""
-    k = gram_length(window)
-    grams = runs(group.hash, k, seed=window)
-    text = group.text_of
-    windows = len(text) - window + 1
-    if windows <= 0:
-        return np.zeros(0, np.int64), grams
-    whole = text[:windows] == text[window - 1 :]
-    slots = window - k + 1
-    least = grams[:windows].copy()
-    for j in range(1, slots):
-        np.minimum(least, grams[j : j + windows], out=least)
-    kept = np.zeros(len(grams), bool)
-    for j in range(slots):
-        kept[j : j + windows] |= whole & (grams[j : j + windows] == least)
-    return np.flatnonzero(kept), grams
+    """Positions of the fingerprints that windows of this many words keep, and all k-gram hashes."""
+    return winnow(group, gram_length(window), window, seed=window)
 
 
 def _marks(group: WordGroup, window: int, at: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, dict]]:

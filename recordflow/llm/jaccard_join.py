@@ -6,9 +6,9 @@ the order is cut into a few more segments than that, some segment is the same in
 both. The join therefore works in three steps, none of which forms pairs:
 
 1. Each set gives a key for each of its segments. Sets that share a key are
-   chained in the order of their digests, so a key shared by a third of all
-   documents costs one link per document.
-2. The chains' connected components gather the sets that could link at all.
+   tied to the first of them by digest, so a key shared by a third of all
+   documents costs one tie per document.
+2. The ties' connected components gather the sets that could link at all.
 3. The sets of each such group are stored in prefix trees, where the exact
    links are found (``settrie``). A large group is dealt out in blocks, a tree
    for every two blocks, and the trees' components are joined afterwards.
@@ -161,13 +161,13 @@ def near_duplicates(
     sets = staged(_sets(source, width, numerator, denominator), "shingle-sets")
 
     by_key = Window.partitionBy("key").orderBy("digest")
-    chained = (
+    tied = (
         sets.select("digest", F.explode("keys").alias("key"))
-        .select("digest", F.lag("digest").over(by_key).alias("before"))
+        .select("digest", F.first("digest").over(by_key).alias("before"))
         .where("before != digest")
         .distinct()
     )
-    ends = chained.select(F.explode(F.array("digest", "before")).alias("node"), F.col("before").alias("key"))
+    ends = tied.select(F.explode(F.array("digest", "before")).alias("node"), F.col("before").alias("key"))
     groups = connected_components(ends).select(F.col("node").alias("digest"), F.col("label").alias("cluster"))
 
     classes = sets.where("digest is not null").groupBy("digest").agg(
@@ -197,10 +197,10 @@ def near_duplicates(
         .applyInPandas(link, "digest bigint, root bigint, blocks int"),
         "linked-sets",
     )
-    across = connected_components(linked.where("blocks > 1 and digest != root").select(
-        F.explode(F.array("digest", "root")).alias("node"), F.col("root").alias("key")
-    ))
-    roots = linked.where("blocks = 1").select("digest", "root").union(across.select("node", "label"))
+    roots, dealt_out = linked.where("blocks = 1").select("digest", "root"), linked.where("blocks > 1 and digest != root")
+    if not dealt_out.isEmpty():
+        ends = dealt_out.select(F.explode(F.array("digest", "root")).alias("node"), F.col("root").alias("key"))
+        roots = roots.union(connected_components(ends).select("node", "label"))
 
     rooted = classes.select("digest", "first_id").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import bpe, credentials, decontamination, jaccard_join, language_mixture
+from recordflow.llm import (
+    bpe,
+    chat_format,
+    credentials,
+    decontamination,
+    jaccard_join,
+    language_mixture,
+    licenses,
+    personal_data,
+    shared_passages,
+    vector_tree,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +91,45 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share."""
+    return shared_passages.find_shared_passages(_table(spark, data_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and learned text, read back from its formatted text."""
+    chats = chat_format.read_chats(chat_format.format_chats(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id."""
+    return vector_tree.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(personal_data.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.BASE_KINDS],
+        F.sha2(_span_list(base), 256).alias("base_sha256"),
+        _span_list(F.col("spans")).alias("spans"),
+    )

@@ -139,3 +139,24 @@ def runs(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
         out *= np.uint64(_BASE)
         out += hashes[k : k + n]
     return mix(out)
+
+
+def winnow(group: WordGroup, k: int, window: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the smallest k-word hash of every window of words, and all k-word hashes.
+
+    Windows lie within one text. Two texts that share a whole window keep the same hash of it.
+    """
+    grams = runs(group.hash, k, seed)
+    text = group.text_of
+    windows = len(text) - window + 1
+    if windows <= 0:
+        return np.zeros(0, np.int64), grams
+    whole = text[:windows] == text[window - 1 :]
+    slots = window - k + 1
+    least = grams[:windows].copy()
+    for j in range(1, slots):
+        np.minimum(least, grams[j : j + windows], out=least)
+    kept = np.zeros(len(grams), bool)
+    for j in range(slots):
+        kept[j : j + windows] |= whole & (grams[j : j + windows] == least)
+    return np.flatnonzero(kept), grams
