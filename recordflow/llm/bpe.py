@@ -4,8 +4,9 @@ A text is normalised, cut into words, and each word is encoded on its own. A
 word is held as one flat array of parts with the merge rank of every two
 neighbours beside it. The smallest rank is merged, the boundary between its two
 parts is deleted, and the ranks on both sides are looked up anew, until no rank
-is left. Words are short, so scanning the array beats keeping a queue. Encoded
-words are remembered up to a fixed number.
+is left. Most words are short, so scanning the array beats keeping a queue, which
+only words of more than LONG_WORD bytes get. Encoded words are remembered up to a
+fixed number.
 
 The vocabulary files are JSON as the ``tokenizers`` library writes it: byte-level
 symbols, a suffix that marks a word's last symbol, canonical composition, lower
@@ -14,6 +15,7 @@ case, and a pattern that keeps words and drops white space.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import struct
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REMEMBERED = 1_000_000  # encoded words that a worker keeps
+LONG_WORD = 200
 NO_RANK = 1 << 60
 BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
 ID_BITS = 24  # a merge is one integer: its rank above these bits, the merged token below
@@ -104,6 +107,8 @@ class WordBpe:
         data = word.encode("utf-8", "replace")
         parts = [self.inner[b] for b in data[:-1]] + [self.final[data[-1]]]
         parts = [p for p in parts if p is not None]
+        if len(parts) > LONG_WORD:
+            return self._merge_long(parts)
         rank = self.merges.get
         ranks = [rank(a << ID_BITS | b, NO_RANK) for a, b in zip(parts, parts[1:])]
         ranks.append(NO_RANK)  # the last part has no neighbour
@@ -119,6 +124,33 @@ class WordBpe:
             least = min(ranks)
         return parts
 
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same merges from a queue, since scanning a long array for each would take too long."""
+        rank, end = self.merges.get, len(parts)
+        after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        queue = []
+
+        def offer(i: int) -> None:
+            j = after[i]
+            merge = rank(parts[i] << ID_BITS | parts[j]) if j < end else None
+            if merge is not None:
+                heapq.heappush(queue, (merge, i, parts[i], parts[j]))
+
+        for i in range(end - 1):
+            offer(i)
+        while queue:
+            merge, i, left, right = heapq.heappop(queue)
+            j = after[i]
+            if parts[i] != left or j == end or parts[j] != right:
+                continue  # one of the two has been merged since
+            parts[i], parts[j], after[i] = merge & (1 << ID_BITS) - 1, -1, after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            offer(i)
+            if before[i] >= 0:
+                offer(before[i])
+        return [p for p in parts if p >= 0]
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         pieces = self.specials.split(text) if self.specials and "<" in text else [text]

@@ -18,6 +18,7 @@ def test_matches_the_tokenizers_library():
     own, theirs, rng = WordBpe(WORDS), Tokenizer.from_file(PATH), random.Random(2)
     texts = ["".join(rng.choice(PARTS) for _ in range(rng.randrange(14))) for _ in range(20_000)]
     texts += [f"a{chr(c)}b" for c in range(0x30000) if unicodedata.category(chr(c)) not in ("Cn", "Cs")]
+    texts += ["".join(rng.choice("abcdeinorst") for _ in range(n)) for n in (199, 200, 201, 202, 5000)] + ["a" * 999]
     for text in texts:
         want = theirs.encode(text, add_special_tokens=False).ids
         ids = own.encode(text)
