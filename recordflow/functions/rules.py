@@ -24,7 +24,9 @@ DATE_PATTERN = r"[1-9][0-9]{3}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
 POSTCODE_PATTERN = r"[A-Z]{1,2}[0-9]{1,2}[A-Z]?[ \t\n\x0B\f\r]?[0-9][A-Z]{2}"
 _ATOM = r"[A-Za-z0-9_!#$%&'*+/=?^`{|}~-]+"
 _LABEL = r"[A-Za-z0-9_]([A-Za-z0-9_-]*[A-Za-z0-9_])?"
-EMAIL_PATTERN = rf"\A{_ATOM}(\.{_ATOM})*@({_LABEL}\.)+{_LABEL}\z"
+# Possessive repeats: a part once matched is never given back, so that no length
+# of address exhausts the matcher's stack.
+EMAIL_PATTERN = rf"\A{_ATOM}(\.{_ATOM})*+@({_LABEL}\.)++{_LABEL}\z"
 
 # Rule names in reporting order: four mandatory rules, then three format rules.
 MANDATORY_RULES = ["given_missing", "family_missing", "sex_missing", "dob_missing"]

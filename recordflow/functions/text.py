@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,8 +45,7 @@ def strict_int(value: Column) -> Column:
 
 def country_name(code: Column) -> Column:
     """Country name of an exact, case-sensitive code; NULL for any other value."""
-    mapping = F.create_map(*[F.lit(x) for x in chain(*COUNTRY_NAMES.items())])
-    return F.try_element_at(mapping, code)
+    return F.coalesce(*[F.when(code == known, F.lit(name)) for known, name in COUNTRY_NAMES.items()])
 
 
 def is_known_country(code: Column) -> Column:

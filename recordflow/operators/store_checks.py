@@ -28,7 +28,7 @@ def store_integrity_check(users: DataFrame) -> DataFrame:
         F.count(F.when(F.col("dob").isNull(), F.lit(1))).alias("null_dob"),
     )
     return per_id.agg(
-        F.sum("n").cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_ids"),
         F.coalesce(
             F.sum(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)

@@ -50,6 +50,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put the marker of a finished output into a folder."""
+    fs, p = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(p).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -55,32 +55,34 @@ def write_quarantine(
     """Write each batch's rejected rows as JSON Lines under ``Fail_Record_<stamp or batch>``.
 
     Nothing is written for a batch without rejects. An existing output makes
-    the load fail before anything is written, unless ``resume`` is set: then
-    an output left by an interrupted attempt at the same batch is kept. Many
-    batches are written in one job partitioned by batch, then each partition
-    folder is renamed into place.
+    the load fail before anything is written, unless ``resume`` is set: then a
+    complete output of the same batch is kept, and one that lacks its completion
+    marker is set aside under another name and written anew. All batches are
+    written in one job partitioned by batch, then each partition folder is
+    marked complete and renamed into place.
     """
     if not batch_ids:
         return
-    root = wh.quarantine_root()
+    spark, root = wh.spark, wh.quarantine_root()
     target = {b: f"{root}/Fail_Record_{stamp or b}" for b in batch_ids}
-    present = {b for b, path in target.items() if files.exists(wh.spark, path)}
+    present = {b for b, path in target.items() if files.exists(spark, path)}
     if present and not resume:
         raise QuarantineExists(f"quarantine output exists: {sorted(target[b] for b in present)}")
-    todo = [b for b in batch_ids if b not in present]
+    complete = {b for b in present if files.is_complete(spark, target[b])}
+    todo = [b for b in batch_ids if b not in complete]
     if not todo:
         return
-    spark = wh.spark
-    rows = rejects.where(F.col("batch_id").isin(todo))
-    if len(todo) == 1:
-        rows.select(*RAW_FIELDS).write.json(target[todo[0]])
-        return
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    token = uuid.uuid4().hex
+    staging = f"{root}/_staging/{token}"
     # Rows of a batch are gathered so each batch gets few files; adaptive
     # execution still splits a batch holding many rejects over several tasks.
+    rows = rejects.where(F.col("batch_id").isin(todo))
     by_batch = rows.select("batch_id", *RAW_FIELDS).hint("rebalance", "batch_id")
     by_batch.write.partitionBy("batch_id").json(staging)
     for batch_id, path in files.partition_dirs(spark, staging, "batch_id").items():
+        if batch_id in present:
+            files.rename(spark, target[batch_id], f"{root}/_unfinished/{token}/{batch_id}")
+        files.mark_complete(spark, path)
         files.rename(spark, path, target[batch_id])
     files.remove_own(spark, staging)
 
@@ -170,7 +172,7 @@ def backfill(wh: Warehouse, feed: DataFrame, secret: str, batches_per_commit: in
     commits in smaller steps. A merge conflict stops the backfill: earlier
     batches stay committed and the report names the failing batch.
     """
-    pending = feed.join(F.broadcast(wh.committed_batches()), "batch_id", "left_anti")
+    pending = feed.join(wh.committed_batches(), "batch_id", "left_anti")
     # The distinct batch ids: one per load day, a bounded list of work units.
     batch_ids = sorted(r["batch_id"] for r in pending.select("batch_id").distinct().collect())
     step = batches_per_commit or max(len(batch_ids), 1)
@@ -192,7 +194,7 @@ def backfill(wh: Warehouse, feed: DataFrame, secret: str, batches_per_commit: in
 def backfill_stats(wh: Warehouse) -> DataFrame:
     """Per committed batch, what its load did, from the load log."""
     return (
-        wh.log()
+        wh.current_log()
         .where(F.col("batch_id").isNotNull())
         .select(
             "batch_id",
@@ -207,9 +209,15 @@ def backfill_stats(wh: Warehouse) -> DataFrame:
     )
 
 
-def rebuild(wh: Warehouse, feed: DataFrame, secret: str, batches_per_commit: int | None = None) -> LoadReport:
-    """Load every feed batch into an emptied users table, resumable like ``backfill``."""
-    if wh.latest_commit() is None:
+def rebuild(
+    wh: Warehouse, feed: DataFrame, secret: str, batches_per_commit: int | None = None, resume: bool = False
+) -> LoadReport:
+    """Load every feed batch into an emptied users table.
+
+    Each call empties the table and loads all batches again, whatever was loaded
+    before. ``resume`` goes on with a rebuild that was stopped instead.
+    """
+    if not (resume and wh.is_rebuilding()):
         wh.empty_users()
     return backfill(wh, feed, secret, batches_per_commit)
 

@@ -38,6 +38,7 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+REBUILD = "rebuild"  # stamp of the log row that empties the users table
 _LOG_OWN = ("seq", "snapshot", "committed_at")
 _LOG_COUNTS = ["input_rows", "rejected_rows", "duplicates_removed", "updated_rows", "inserted_rows", "rows_after"]
 
@@ -112,13 +113,25 @@ class Warehouse:
         current until this object commits again.
         """
         if not self._latest_known:
-            rows = self.log().orderBy(F.col("seq").desc()).limit(1).collect()
+            rows = self.log().orderBy(F.col("seq").desc(), F.col("batch_id").desc_nulls_last()).limit(1).collect()
             self._latest = rows[0] if rows else None
             self._latest_known = True
         return self._latest
 
+    def _rebuild_start(self) -> int | None:
+        return self.log().where(F.col("stamp") == REBUILD).agg(F.max("seq")).first()[0]
+
+    def is_rebuilding(self) -> bool:
+        """Whether the users table was emptied for a rebuild at some time."""
+        return self._rebuild_start() is not None
+
+    def current_log(self) -> DataFrame:
+        """Log rows since the users table was last emptied."""
+        return self.log().where(F.col("seq") >= F.lit(self._rebuild_start() or 0))
+
     def committed_batches(self) -> DataFrame:
-        return self.log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
+        """Batches that the users table holds now."""
+        return self.current_log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
 
     def replace_postcodes(self, rows: DataFrame) -> None:
         """Replace every row of the postcode table."""
@@ -127,7 +140,7 @@ class Warehouse:
     def empty_users(self) -> None:
         """Point users at an empty snapshot (start of a rebuild); logged like a load."""
         empty = self.spark.createDataFrame([], USERS_SCHEMA)
-        self.commit_users(empty, None)
+        self.commit_users(empty, self.spark.createDataFrame([(REBUILD, 0)], "stamp string, rows_after bigint"))
 
     def append_users(self, rows: DataFrame) -> None:
         """Append rows to users: a new snapshot of the old rows plus the new ones."""
@@ -151,6 +164,8 @@ class Warehouse:
         if entries is None:
             entry_schema = T.StructType([f for f in LOG_SCHEMA.fields if f.name not in _LOG_OWN])
             entries = self.spark.createDataFrame([tuple([None] * len(entry_schema.fields))], entry_schema)
+        for name in [f.name for f in LOG_SCHEMA.fields if f.name not in _LOG_OWN and f.name not in entries.columns]:
+            entries = entries.withColumn(name, F.lit(None).cast(LOG_SCHEMA[name].dataType))
         logged = entries.select(
             F.lit(seq).alias("seq"),
             "batch_id",

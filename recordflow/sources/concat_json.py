@@ -33,6 +33,8 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+_STRICT = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
 _PARSE_SCHEMA = T.StructType(RAW_PERSON_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
@@ -50,22 +52,28 @@ def split_objects(files: DataFrame, keep: list[str], rebalance: bool = True) ->
     return objects.hint("rebalance") if rebalance else objects
 
 
-def is_valid_object(text: Column, record: Column) -> Column:
-    """True when the text parsed as one JSON object with nothing after it."""
-    return record[CORRUPT].isNull() & text.rlike(r"\}\s*\z")
+def is_valid_object(text: Column) -> Column:
+    """True when the text is one JSON object with nothing after it, whatever its fields hold.
+
+    The text is put into an object of two fields. Text that closes the outer object
+    early, or adds to it, changes its fields.
+    """
+    outer = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"end":0}')), "map<string, string>", _STRICT)
+    return F.coalesce(F.map_keys(outer) == F.array(F.lit("object"), F.lit("end")), F.lit(False))
 
 
 def parse_objects(objects: DataFrame) -> DataFrame:
     """Apply the raw person schema to each object's text, permissively.
 
     A missing field or JSON null gives NULL, an unknown field is dropped, a
-    number in a text field becomes its JSON text. An object that is not valid
+    number in a text field becomes its JSON text, an ``address`` that is no object
+    gives NULL and leaves the other fields. An object that is not valid
     JSON gives ``parsed`` false and every field NULL.
     """
     record = F.from_json(F.col("text"), _PARSE_SCHEMA, JSON_OPTIONS)
     keep = [c for c in objects.columns if c != "text"]
     with_record = objects.select(*keep, "text", record.alias("_r"))
-    ok = is_valid_object(F.col("text"), F.col("_r"))
+    ok = is_valid_object(F.col("text"))
     return with_record.select(
         *keep,
         ok.alias("parsed"),
@@ -84,8 +92,7 @@ def parse_feed_files(files: DataFrame, rebalance: bool = True) -> DataFrame:
 def feed_file_bad_records(files: DataFrame) -> DataFrame:
     """Objects that are not valid JSON, with their text minus trailing white space."""
     objects = split_objects(files, ["file_id", "path"])
-    record = F.from_json(F.col("text"), _PARSE_SCHEMA, JSON_OPTIONS)
-    return objects.where(~is_valid_object(F.col("text"), record)).select(
+    return objects.where(~is_valid_object(F.col("text"))).select(
         "file_id",
         "path",
         "object_no",
@@ -96,9 +103,8 @@ def feed_file_bad_records(files: DataFrame) -> DataFrame:
 def feed_file_unknown_fields(files: DataFrame) -> DataFrame:
     """Top-level field names of valid objects that the raw person schema drops."""
     objects = split_objects(files, ["file_id"])
-    record = F.from_json(F.col("text"), _PARSE_SCHEMA, JSON_OPTIONS)
     fields = (
-        objects.where(is_valid_object(F.col("text"), record))
+        objects.where(is_valid_object(F.col("text")))
         .select("file_id", F.explode(F.array_distinct(F.json_object_keys("text"))).alias("field_name"))
         .where(~F.col("field_name").isin(*KNOWN_FIELDS))
     )

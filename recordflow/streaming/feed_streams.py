@@ -218,7 +218,7 @@ def load_users(
     """
 
     def apply(rows: DataFrame, epoch_id: int) -> None:
-        pending = rows.join(F.broadcast(wh.committed_batches()), "batch_id", "left_anti")
+        pending = rows.join(wh.committed_batches(), "batch_id", "left_anti")
         loads.load_feed(wh, pending, secret, resume=True)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", folders.checkpoint("load_users"))
