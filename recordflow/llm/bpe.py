@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REMEMBERED = 1_000_000  # encoded words that a worker keeps
+REMEMBERED = 250_000  # encoded words that a worker keeps
 LONG_WORD = 200
 NO_RANK = 1 << 60
 BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
