@@ -5,7 +5,8 @@ Every job reads the landed tables under ``data_dir`` (``person_feed``,
 Parquet dataset each) and returns a DataFrame. Jobs that write (loads,
 quarantine, streams) work in a fresh folder under the session's
 ``spark.checkpoint.dir``, a folder the whole cluster shares, with a database
-of their own, so runs never interfere.
+of their own, so runs never interfere. Backfills and streams take a ``folder``
+instead, where a stopped run goes on when it is called again.
 
 Loads that take "one batch" load the earliest batch of the feed, the one a
 backfill starts with. The pseudonym key is read from the session setting
@@ -14,6 +15,7 @@ backfill starts with. The pseudonym key is read from the session setting
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,11 @@ from recordflow.operators.merge import new_id
 from recordflow.schemas import USER_COLUMNS
 
 
-def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, job: str, folder: str | None = None) -> Warehouse:
+    """The warehouse in ``folder``, or a new one of the job's own."""
+    if folder:
+        name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+        return Warehouse(spark, f"{folder.rstrip('/')}/warehouse", database=f"rf_{name}")
     token = uuid.uuid4().hex[:12]
     return Warehouse(spark, f"{shared_folder(spark)}/recordflow/{job}-{token}", database=f"rf_{token}")
 
@@ -191,8 +197,8 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loads -----------------------------------------------------------------------
 
 
-def _seeded(spark: SparkSession, t: LandedTables, job: str) -> Warehouse:
-    return new_warehouse(spark, job).create_tables(users_seed=t.path("person_store"))
+def _seeded(spark: SparkSession, t: LandedTables, job: str, folder: str | None = None) -> Warehouse:
+    return new_warehouse(spark, job, folder).create_tables(users_seed=t.path("person_store"))
 
 
 def load_users_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,16 +236,21 @@ def load_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.users()
 
 
-def _backfilled(spark: SparkSession, t: LandedTables, job: str) -> Warehouse:
-    wh = _seeded(spark, t, job)
+def _backfilled(
+    spark: SparkSession, t: LandedTables, job: str, folder: str | None = None, batches_per_commit: int | None = None
+) -> Warehouse:
+    wh = _seeded(spark, t, job, folder)
     loads.load_postcodes(wh, t.postcode_lookup)
-    loads.backfill(wh, t.person_feed, session_secret(spark))
+    loads.backfill(wh, t.person_feed, session_secret(spark), batches_per_commit)
     return wh
 
 
-def load_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_users_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batches_per_commit: int | None = None
+) -> DataFrame:
+    """Load every feed batch into the stored users; with ``folder``, go on after the batches it holds."""
     t = LandedTables(spark, data_dir)
-    return _backfilled(spark, t, "load_users_backfill").users()
+    return _backfilled(spark, t, "load_users_backfill", folder, batches_per_commit).users()
 
 
 def backfill_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,46 +360,46 @@ def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return feed_streams.read_landed(spark, data_dir, f"{table}.parquet")
 
 
-def _stream_folders(spark: SparkSession, job: str) -> feed_streams.StreamFolders:
-    return feed_streams.StreamFolders(f"{shared_folder(spark)}/recordflow/{job}-{uuid.uuid4().hex[:12]}")
+def _stream_folders(spark: SparkSession, job: str, folder: str | None = None) -> feed_streams.StreamFolders:
+    return feed_streams.StreamFolders(folder.rstrip("/") if folder else f"{shared_folder(spark)}/recordflow/{job}-{uuid.uuid4().hex[:12]}")
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "person_feed")
-    return feed_streams.drop_redeliveries(stream, _stream_folders(spark, "stream_drop_redeliveries"))
+    return feed_streams.drop_redeliveries(stream, _stream_folders(spark, "stream_drop_redeliveries", folder))
 
 
-def stream_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "person_feed")
-    return feed_streams.quarantine_rejects(stream, _stream_folders(spark, "stream_feed_rejects"))
+    return feed_streams.quarantine_rejects(stream, _stream_folders(spark, "stream_feed_rejects", folder))
 
 
-def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_by_hour(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "person_feed")
-    return feed_streams.quality_by_hour(stream, _stream_folders(spark, "stream_quality_by_hour"))
+    return feed_streams.quality_by_hour(stream, _stream_folders(spark, "stream_quality_by_hour", folder))
 
 
-def stream_people_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_people_by_country(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "person_feed")
     postcodes = _postcodes(LandedTables(spark, data_dir))
-    return feed_streams.people_by_country(stream, postcodes, _stream_folders(spark, "stream_people_by_country"))
+    return feed_streams.people_by_country(stream, postcodes, _stream_folders(spark, "stream_people_by_country", folder))
 
 
-def stream_batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_quality_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "person_feed")
-    return feed_streams.batch_quality_metrics(stream, _stream_folders(spark, "stream_batch_quality_metrics"))
+    return feed_streams.batch_quality_metrics(stream, _stream_folders(spark, "stream_batch_quality_metrics", folder))
 
 
-def stream_parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_feed_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "feed_files")
-    return feed_streams.parse_landed_files(stream, _stream_folders(spark, "stream_parse_feed_files"))
+    return feed_streams.parse_landed_files(stream, _stream_folders(spark, "stream_parse_feed_files", folder))
 
 
-def stream_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the feed into the stored users; a merge conflict stops the stream."""
     t = LandedTables(spark, data_dir)
-    wh = _seeded(spark, t, "stream_load_users")
-    folders = _stream_folders(spark, "stream_load_users")
+    wh = _seeded(spark, t, "stream_load_users", folder)
+    folders = _stream_folders(spark, "stream_load_users", folder)
     try:
         feed_streams.load_users(_stream_of(spark, data_dir, "person_feed"), wh, session_secret(spark), folders)
     except StreamingQueryException as failure:

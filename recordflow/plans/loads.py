@@ -93,13 +93,15 @@ def load_feed(
     secret: str,
     stamp: str | None = None,
     resume: bool = False,
+    origin: str | None = None,
 ) -> LoadReport:
     """Load feed rows (one or more batches) into the users table, in batch order.
 
     Batches before the first one with a merge cardinality conflict are
     committed together; the failing batch and later ones write nothing, and
     ``MergeConflict`` is raised after the commit. ``stamp`` names the
-    quarantine output instead of the batch id (a single-batch run stamp).
+    quarantine output instead of the batch id (a single-batch run stamp);
+    ``origin`` is logged with each batch and says what loaded it.
     """
     flagged = flag_rules(feed.select("batch_id", *RAW_FIELDS)).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [flagged]
@@ -145,6 +147,7 @@ def load_feed(
                 "batch_id string, stamp string, input_rows bigint, rejected_rows bigint, "
                 "duplicates_removed bigint, updated_rows bigint, inserted_rows bigint, rows_after bigint",
             )
+            entry_df = entry_df.withColumn("origin", F.lit(origin).cast("string"))
             wh.commit_users(plan.rows if changed else None, entry_df)
             report.committed = [m["batch_id"] for m in metrics]
             report.stats = entries

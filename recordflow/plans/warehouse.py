@@ -26,6 +26,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.IntegerType()),
         T.StructField("batch_id", T.StringType()),
         T.StructField("stamp", T.StringType()),
+        T.StructField("origin", T.StringType()),
         T.StructField("snapshot", T.StringType()),
         T.StructField("input_rows", T.LongType()),
         T.StructField("rejected_rows", T.LongType()),
@@ -170,6 +171,7 @@ class Warehouse:
             F.lit(seq).alias("seq"),
             "batch_id",
             "stamp",
+            "origin",
             F.lit(snapshot).alias("snapshot"),
             *[F.col(c).cast("bigint") for c in _LOG_COUNTS],
             F.current_timestamp().alias("committed_at"),

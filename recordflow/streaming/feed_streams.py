@@ -207,19 +207,32 @@ def parse_landed_files(stream: DataFrame, folders: StreamFolders, trigger: dict
     return stream.sparkSession.read.schema(records.schema).parquet(folders.output(name))
 
 
+class SplitBatch(ValueError):
+    """More rows arrived of a batch that the stream has already loaded."""
+
+
 def load_users(
     stream: DataFrame, wh: Warehouse, secret: str, folders: StreamFolders, trigger: dict | None = None
 ) -> StreamingQuery:
     """Load each arriving feed batch into the users table, once, in arrival order.
 
-    Every micro-batch skips batch ids already in the load log, so an epoch
-    replayed after a restart loads nothing twice. A merge cardinality
-    conflict fails the query; batches before it stay committed.
+    The load log names the stream and epoch that loaded a batch. An epoch
+    replayed after a restart therefore loads nothing twice, and batches loaded by
+    other means are skipped. The rows of a batch must arrive in one trigger:
+    when an earlier epoch has loaded a part of it, the query fails with
+    ``SplitBatch`` rather than lose the rest. A merge cardinality conflict fails
+    the query too; batches before it stay committed.
     """
+    checkpoint = folders.checkpoint("load_users")
 
     def apply(rows: DataFrame, epoch_id: int) -> None:
+        origin = f"{checkpoint}#{epoch_id}"
+        earlier = wh.current_log().where(F.col("origin").startswith(f"{checkpoint}#") & (F.col("origin") != origin))
+        split = rows.join(earlier.select("batch_id"), "batch_id", "left_semi").select("batch_id").first()
+        if split:
+            raise SplitBatch(f"batch {split['batch_id']} arrived in several triggers; its first part is loaded already")
         pending = rows.join(wh.committed_batches(), "batch_id", "left_anti")
-        loads.load_feed(wh, pending, secret, resume=True)
+        loads.load_feed(wh, pending, secret, resume=True, origin=origin)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", folders.checkpoint("load_users"))
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, trigger)

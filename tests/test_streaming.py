@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 from helpers import spark_rows
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from recordflow import jobs
@@ -104,3 +105,27 @@ def test_stream_load_equals_backfill_across_restart(spark, scratch):
     cols = [c for c in one.users().columns if c != "id"]
     same(wh.users().select(cols), one.users().select(cols))
     assert wh.log().where("batch_id IS NOT NULL").count() == len(batches)
+
+
+def test_batch_over_two_triggers_is_refused(spark, scratch):
+    t = LandedTables(spark, data_dir(FOLDER))
+    data = pq.read_table(os.path.join(data_dir(FOLDER), "person_feed.parquet"))
+    batches = data.column("batch_id").to_pylist()
+    rows = [i for i, b in enumerate(batches) if b == min(batches)]
+    assert len(rows) > 1
+    landing = f"{scratch}/split"
+    os.makedirs(landing)
+    for part in (0, 1):
+        pq.write_table(data.take(rows[part::2]), os.path.join(landing, f"person_feed-{part}.parquet"))
+    wh = Warehouse(spark, f"{scratch}/split_wh", database="t_split_batch").create_tables(t.path("person_store"))
+    with pytest.raises(StreamingQueryException, match="several triggers"):
+        S.load_users(stream(spark, landing), wh, "fixture-key", S.StreamFolders(f"{scratch}/streams"))
+
+
+def test_jobs_resume_in_a_named_folder(spark, scratch):
+    first = jobs.load_users_backfill(spark, data_dir(FOLDER), folder=f"{scratch}/named").collect()
+    again = jobs.load_users_backfill(spark, data_dir(FOLDER), folder=f"{scratch}/named").collect()
+    assert Counter(first) == Counter(again)  # the same generated ids: nothing was loaded twice
+    for _ in range(2):
+        hours = jobs.stream_quality_by_hour(spark, data_dir(FOLDER), folder=f"{scratch}/hours")
+        assert hours.agg(F.sum("rows")).first()[0] == LandedTables(spark, data_dir(FOLDER)).person_feed.where("created_at is not null").count()
