@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pytest
 from conftest import data_dir
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow import jobs
 from recordflow.functions.text import strict_date, strip_spaces
+from recordflow.operators import clusters, matching
 from recordflow.operators.quality import flag_rules
 from recordflow.operators.transform import transform_postcodes
 from recordflow.sources.tables import LandedTables
@@ -148,15 +150,31 @@ def test_learned_match_quality(spark, folder):
 
 
 def test_resolution_agrees_with_labelled_pairs(spark):
-    folder = data_dir("sf0.01")
-    resolved = jobs.resolve_people_learned(spark, folder)
-    person = {(r.source_file, r.record_no): (r.person_file, r.person_record_no) for r in resolved.collect()}
-    labels = LandedTables(spark, folder).match_labels.collect()
-    judged = [
-        (person[(l.left_file, l.left_record_no)] == person[(l.right_file, l.right_record_no)], l.same_person)
-        for l in labels
-        if (l.left_file, l.left_record_no) in person and (l.right_file, l.right_record_no) in person
-    ]
-    assert len(judged) >= 50
-    agree = sum(together == same for together, same in judged)
-    assert agree >= 0.95 * len(judged)
+    """On pairs that the model was not trained on, and on those that no exact link joins."""
+    t = LandedTables(spark, data_dir("sf0.1"))
+    labels = t.match_labels
+    named = [labels.select(F.col(f"{s}_file").alias("source_file"), F.col(f"{s}_record_no").alias("record_no")) for s in ("left", "right")]
+    feed = t.person_feed.join(named[0].union(named[1]).distinct(), ["source_file", "record_no"], "left_semi").cache()
+    records = flag_rules(feed).where(~F.col("rejected"))
+    person = {(r.source_file, r.record_no): (r.person_file, r.person_record_no) for r in matching.resolve_people(feed, labels, records).collect()}
+    exact = {(r.source_file, r.record_no): (r.cluster_file, r.cluster_record_no) for r in clusters.person_clusters(records).collect()}
+    judged, learned = [], []
+    for l in labels.collect():
+        left, right = (l.left_file, l.left_record_no), (l.right_file, l.right_record_no)
+        if left in person and right in person:
+            if l.pair_id % 5 == 0:
+                judged.append((person[left] == person[right]) == l.same_person)
+            if l.same_person and exact[left] != exact[right]:
+                learned.append(person[left] == person[right])
+    assert len(judged) >= 200
+    assert sum(judged) >= 0.98 * len(judged)
+    assert learned and sum(learned) >= 0.8 * len(learned)
+
+
+def test_candidate_pairs_have_no_limit_for_a_group(spark):
+    """Many people of one birth date and similar surnames: every pair is compared, and once."""
+    rows = [(i, f"name{chr(97 + i)}", "smith" if i % 2 else "smyth", None, date(1980, 1, 2), None, None, "F") for i in range(20)]
+    rows.append((20, "", None, None, None, None, None, None))
+    schema = "node int, n_given string, n_family string, n_email string, n_dob date, n_pc string, n_street string, n_sex string"
+    pairs = matching.candidate_pairs(spark.createDataFrame(rows, schema)).select("l.node", "r.node").collect()
+    assert sorted(map(tuple, pairs)) == [(i, j) for i in range(20) for j in range(i + 1, 20)]
