@@ -27,6 +27,7 @@ BRANCHES = 8
 LEAF_ROWS = 500  # a leaf that would hold more vectors of the whole table is split
 BLOCK_ROWS = 4_000
 CALIBRATION_QUERIES = 200
+HELD_ROWS = 500_000  # neighbours that a task holds to merge before it passes them on
 
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -37,6 +38,30 @@ def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def merged(found: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` nearest of each query among what one task found, in tables of bounded size.
+
+    A query visits many leaves, and most of what it finds in one is beaten in another.
+    """
+    held, rows = [], 0
+    for part in found:
+        held.append(part)
+        rows += len(part)
+        if rows > HELD_ROWS:
+            best = _nearest(held, k)
+            held, rows = [best], len(best)
+            if rows > HELD_ROWS // 2:
+                yield best
+                held, rows = [], 0
+    if held:
+        yield _nearest(held, k)
+
+
+def _nearest(parts: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    rows = pd.concat(parts).sort_values(["score", "vec_id"], ascending=[False, True])
+    return rows.groupby("query_id", sort=False).head(k)
+
+
 class VectorTree:
     """Centres of the branches, and for each node its children or its leaf number."""
 
@@ -184,7 +209,7 @@ def nearest_vectors(
                     yield found[found["score"] > -np.inf]
 
     met = blocks(routed, "queries").join(blocks(placed, "vectors"), "leaf").select("queries", "vectors")
-    found = met.mapInPandas(search, f"query_id {kind}, vec_id {kind}, score double")
+    found = met.mapInPandas(lambda frames: merged(search(frames), k), f"query_id {kind}, vec_id {kind}, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -37,6 +37,7 @@ def test_small_table_is_exact(spark):
 def test_recall_of_a_deep_tree(spark, monkeypatch):
     monkeypatch.setattr(vector_tree, "LEAF_ROWS", 40)
     monkeypatch.setattr(vector_tree, "BLOCK_ROWS", 30)
+    monkeypatch.setattr(vector_tree, "HELD_ROWS", 300)
     rng = np.random.default_rng(4)
     rows = [(i, (rng.normal(size=8) + 2 * np.eye(8)[i % 8]).astype(np.float32).tolist()) for i in range(2000)]
     got, want = search(spark, rows, 10), set((q, j) for q, _, j, _ in brute_force(rows, 10))
