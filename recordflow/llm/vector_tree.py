@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from recordflow.plans.files import staged
 
 SAMPLE = 20_000  # vectors that the tree is fitted and calibrated on
 BRANCHES = 8
-LEAF_ROWS = 500  # a leaf that would hold more vectors of the whole table is split
+LEAF_ROWS = 2_000  # a leaf that would hold more vectors of the whole table is split; each visit copies a query
 BLOCK_ROWS = 4_000
 CALIBRATION_QUERIES = 200
 HELD_ROWS = 500_000  # neighbours that a task holds to merge before it passes them on
@@ -62,6 +63,12 @@ def _nearest(parts: list[pd.DataFrame], k: int) -> pd.DataFrame:
     return rows.groupby("query_id", sort=False).head(k)
 
 
+def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, and vectors of one length as the rows of a matrix."""
+    components = rows.field("vector").flatten().to_numpy(zero_copy_only=False)
+    return rows.field("id").to_numpy(zero_copy_only=False), components.reshape(len(rows), -1)
+
+
 class VectorTree:
     """Centres of the branches, and for each node its children or its leaf number."""
 
@@ -187,29 +194,33 @@ def nearest_vectors(
     routed = asking.mapInPandas(route, f"id {kind}, vector array<double>, leaf array<bigint>")
     routed = staged(routed.withColumn("leaf", F.explode("leaf")), "routed-queries")
 
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for queries, vectors in zip(frame["queries"], frame["vectors"], strict=True):
-                vectors = sorted(vectors, key=lambda v: v["id"])
-                ids = np.array([v["id"] for v in vectors])
-                asked = np.array([q["id"] for q in queries])
-                matrix = np.array([v["vector"] for v in vectors])
-                for at in range(0, len(queries), 256):
-                    own = asked[at : at + 256]
-                    scores = inner_products(np.array([q["vector"] for q in queries[at : at + 256]]), matrix)
-                    scores[own[:, None] == ids[None, :]] = -np.inf
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for asked, held in zip(batch["queries"], batch["vectors"], strict=True):
+                own, queries = _matrix(asked.values)
+                ids, vectors = _matrix(held.values)
+                order = np.argsort(ids, kind="stable")
+                ids, vectors = ids[order], vectors[order]
+                for at in range(0, len(own), 256):
+                    part = own[at : at + 256]
+                    scores = inner_products(queries[at : at + 256], vectors)
+                    scores[part[:, None] == ids[None, :]] = -np.inf
                     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                     found = pd.DataFrame(
                         {
-                            "query_id": np.repeat(own, best.shape[1]),
+                            "query_id": np.repeat(part, best.shape[1]),
                             "vec_id": ids[best].ravel(),
                             "score": np.take_along_axis(scores, best, axis=1).ravel(),
                         }
                     )
                     yield found[found["score"] > -np.inf]
 
+    def nearest_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in merged(search(batches), k):
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
     met = blocks(routed, "queries").join(blocks(placed, "vectors"), "leaf").select("queries", "vectors")
-    found = met.mapInPandas(lambda frames: merged(search(frames), k), f"query_id {kind}, vec_id {kind}, score double")
+    found = met.mapInArrow(nearest_found, f"query_id {kind}, vec_id {kind}, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
