@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 REMEMBERED = 250_000  # encoded words that a worker keeps
 LONG_WORD = 200
+ROWS = 500  # texts converted at a time, so that few results are held beside a whole batch of texts
 NO_RANK = 1 << 60
 BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
 ID_BITS = 24  # a merge is one integer: its rank above these bits, the merged token below
@@ -176,7 +177,7 @@ def _mapped(docs: DataFrame, source: str, target: str, kind: str, vocabulary: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             made = pa.array([convert(tokenizer, v.as_py()) for v in batch.column(batch.num_columns - 1)], arrow)
             made = made.cast(pa.binary() if kind == "binary" else pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*batch.schema.names[:-1], target])
