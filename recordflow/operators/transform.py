@@ -13,16 +13,6 @@ from recordflow.functions.pseudonyms import (
 )
 from recordflow.functions.text import country_name, strict_date, strict_int, strip_spaces
 
-CLEAR_COLUMNS = [
-    "first_name",
-    "last_name",
-    "sex",
-    "email",
-    "dob",
-    "address_street",
-    "address_postcode",
-]
-
 
 def flatten_people(valid: DataFrame) -> DataFrame:
     """Raw person rows to the users shape, in the clear.

@@ -3,7 +3,7 @@
 Every table is an external Parquet table under the warehouse root. The users
 table is versioned: a load writes the merged rows to a new snapshot folder,
 appends its batches to the load log, and then points the table at the new
-snapshot. A load therefore never overwrites files it is reading, a failed
+snapshot; a plain append adds files to the current one. A load therefore never overwrites files it is reading, a failed
 load leaves the table as it was, and the log is the durable record of what
 was committed: reopening a warehouse in a new session re-registers the tables
 and moves users to the newest logged snapshot, so interrupted backfills and
@@ -144,8 +144,17 @@ class Warehouse:
         self.commit_users(empty, self.spark.createDataFrame([(REBUILD, 0)], "stamp string, rows_after bigint"))
 
     def append_users(self, rows: DataFrame) -> None:
-        """Append rows to users: a new snapshot of the old rows plus the new ones."""
-        self.commit_users(self.users().unionByName(rows.select(*USER_COLUMNS)), None)
+        """Append rows to users; only the new rows are written.
+
+        The files join the current snapshot. While the table still reads the rows
+        it was created from, which are never written to, they are copied once.
+        """
+        own = files.qualified(self.spark, f"{self.root}/users/snapshot-")
+        if files.qualified(self.spark, self.current_users_location()).startswith(own):
+            rows.select(*USER_COLUMNS).write.insertInto(self.users_table)
+            self.commit_users(None, None)
+        else:
+            self.commit_users(self.users().unionByName(rows.select(*USER_COLUMNS)), None)
 
     def commit_users(self, rows: DataFrame | None, entries: DataFrame | None) -> str:
         """Write ``rows`` as the next users snapshot, log ``entries``, switch the table.

@@ -53,8 +53,6 @@ USERS_SCHEMA = T.StructType(
     ]
 )
 
-POSTCODE_COLUMNS = ["postcode", "lacode", "country", "date_of_termination"]
-
 POSTCODE_SCHEMA = T.StructType(
     [
         T.StructField("postcode", T.StringType()),

@@ -85,6 +85,21 @@ def test_append_and_surname_merge(spark, scratch):
     assert merged.count() == t.person_store.count() + new_names
 
 
+def test_append_writes_only_the_new_rows(spark, scratch):
+    t, wh = warehouse(spark, scratch, "append")
+    source = loads.transformed_batch(t.person_feed, first(t.person_feed), KEY)
+    seed_files = set(t.person_store.inputFiles())
+    loads.append_batch(wh, source)
+    before, rows = set(wh.users().inputFiles()), wh.users().count()
+    loads.append_batch(wh, source)
+    after = set(wh.users().inputFiles())
+    assert before < after and not seed_files & after
+    assert spark.read.parquet(*(after - before)).count() == source.count() > 0
+    assert wh.users().count() == rows + source.count()
+    reopened = Warehouse(spark, wh.root, database="t_append_reopened").create_tables()
+    assert reopened.users().count() == rows + source.count()
+
+
 def test_merge_preview_actions(spark):
     preview = jobs.merge_preview(spark, data_dir("sf0.001"))
     rows = preview.collect()
