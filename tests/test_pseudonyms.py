@@ -7,6 +7,7 @@ import hmac
 from pyspark.sql import functions as F
 
 from recordflow.functions import pseudonyms as P
+from recordflow.operators.transform import pseudonymize_people
 
 KEY = "fixture-key"
 
@@ -42,6 +43,32 @@ def test_date_vectors_and_nulls(spark):
     assert sorted(got, key=str) == sorted([datetime.date(2021, 5, 13), datetime.date(2007, 4, 24), None], key=str)
 
 
+def test_each_column_gets_its_own_kind_of_pseudonym(spark):
+    # Made-up people for the test.
+    rows = [
+        ("b1", "ada@example.org", "Ada", "Quill", "F", "1990-01-15", ("1 High Street", "AB1 2CD")),
+        ("b1", None, "Quill", "Ada", "M", "1990-02-30", None),
+    ]
+    schema = (
+        "batch_id string, email string, givenName string, familyName string, sex string, "
+        "dateOfBirth string, address struct<street: string, postcode: string>"
+    )
+    people = {r.sex: r.asDict() for r in pseudonymize_people(spark.createDataFrame(rows, schema), KEY).collect()}
+    assert people["F"] == {
+        "batch_id": "b1",
+        "first_name": py_name("Ada"),
+        "last_name": py_name("Quill"),
+        "sex": "F",
+        "email": "966aa430ef9837b0@d05add51.example",
+        "dob": datetime.date(2021, 5, 13),
+        "address_street": "Diajhooinoeldogh Street",
+        "address_postcode": "AB12CD",
+    }
+    other = people["M"]
+    assert (other["first_name"], other["last_name"]) == (py_name("Quill"), py_name("Ada"))
+    assert [other[c] for c in ("email", "dob", "address_street", "address_postcode")] == [None] * 4
+
+
 def test_permutation_is_one_to_one_and_matches_python(spark):
     perm = P.date_permutation(spark, KEY).toPandas().sort_values("offset")
     assert sorted(perm["rank"]) == list(range(P.DATE_DOMAIN))
