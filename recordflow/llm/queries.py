@@ -16,12 +16,15 @@ from recordflow.llm import (
     chat_format,
     credentials,
     decontamination,
+    filter_audit,
+    fingerprints,
     jaccard_join,
     language_mixture,
     licenses,
     personal_data,
     shared_passages,
     vector_tree,
+    whitening,
 )
 
 
@@ -133,3 +136,48 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_span_list(base), 256).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove, alone and at each step of every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of each vector, a row for each."""
+    rows = _table(spark, data_dir, "embeddings")
+    model = whitening.fit(rows, "embedding", components=32)
+    if model is None:
+        return spark.createDataFrame(
+            [],
+            "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double",
+        )
+    error = whitening.identity_error(rows, "embedding", model)
+    found = whitening.whiten(rows, "vec_id", "embedding", model)
+    explained = F.array(*[F.lit(e) for e in model.explained]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def compare_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of each text and its edited form, and how alike it is to that and to the next text.
+
+    ``texts`` holds ``doc_id``, ``text``, ``edited``, and the fingerprints ``own`` and ``next``.
+    """
+    compared = texts.withColumn("changed", fingerprints.fingerprint(F.col("edited")))
+    return compared.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
