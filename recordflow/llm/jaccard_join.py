@@ -1,17 +1,18 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Each document becomes the set of its distinct shingles, hashed and in the global
-order of the hashes. Two sets can only link if they differ in few members, so if
-the order is cut into a few more segments than that, some segment is the same in
-both. The join therefore works in three steps, none of which forms pairs:
-
-1. Each set gives a key for each of its segments. Sets that share a key are
-   tied to the first of them by digest, so a key shared by a third of all
-   documents costs one tie per document.
-2. The ties' connected components gather the sets that could link at all.
-3. The sets of each such group are stored in prefix trees, where the exact
-   links are found (``settrie``). A large group is dealt out in blocks, a tree
-   for every two blocks, and the trees' components are joined afterwards.
+Each document becomes the set of its distinct shingles, hashed and in one global
+order, rare shingles before common ones. Two sets can only link if they differ
+in few members, so they share one of their first members, their keys. Since a
+common shingle is a key only where nearly all of a set is common, documents that
+merely share a frequent line never meet. No step forms pairs:
+
+1. The sets that share a key are tied to the first of them by digest. Each such
+   first set and those tied to it are stored in a prefix tree, where the exact
+   links are found (``settrie``). Large groups are dealt out in blocks.
+2. A key whose sets all hang together by now is settled. The sets of any other
+   key meet in a second tree, at the largest group among them: those inside it
+   need only be compared with those outside.
+3. The links of both steps are followed to their connected components.
 
 Documents with the same set count as one until the end. Sets are compared by
 64-bit hashes of their shingles.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.settrie import SetTrie
@@ -34,46 +35,8 @@ from recordflow.operators.clusters import connected_components
 from recordflow.plans.files import staged
 
 BLOCK_MEMBERS = 1_000_000  # shingles of the sets that one block of a large group holds
-
-
-class Segments:
-    """How many segments the sets of each size are cut into.
-
-    Sizes fall into classes. A set gives keys for its own class and for any
-    larger class that a partner may be in. Within a class, linked sets differ in
-    at most ``differ`` members. ``empty`` more segments make up for segments
-    that hold nothing in both sets, which give no key.
-    """
-
-    def __init__(self, numerator: int, denominator: int, largest: int):
-        self.top, self.bottom = numerator, denominator
-        lower = [1]
-        while lower[-1] <= largest * denominator // numerator:
-            lower.append(max(lower[-1] + 1, lower[-1] * 3 // 2))
-        self.lower = np.array(lower)
-        most = 2 * (self.lower[1:] - 1)
-        self.differ = most * (denominator - numerator) // (denominator + numerator)
-        self.empty = 1 + self.differ // 10
-        self.count = self.differ + 1 + self.empty
-
-    def keys(self, members: np.ndarray) -> np.ndarray:
-        """Keys of a sorted set; sets that can link share one."""
-        size, found = len(members), []
-        c = int(np.searchsorted(self.lower, size, "right")) - 1
-        while self.lower[c] * self.top <= size * self.bottom:
-            if self.differ[c]:  # otherwise only equal sets link
-                n = int(self.count[c])
-                segment = ((members >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-                begin = np.flatnonzero(np.diff(segment, prepend=np.uint64(n + 1)))
-                sums = np.add.reduceat(mix(members + np.uint64(1)), begin)
-                found.append(mix(sums + segment[begin] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c)))
-                if n - len(begin) > self.empty[c]:
-                    # Too many empty segments to rely on the others: linked sets
-                    # also share one of their first members.
-                    prefix = size - -(-size * self.top // self.bottom) + 1
-                    found.append(mix(members[:prefix] ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
-            c += 1
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+MOST_COMMON = 1 << 23  # shingles that may count as common: as many as a sieve tells apart
+COUNTED_AT_ONCE = 1 << 21
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -92,20 +55,58 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _common_shingles(docs: DataFrame, width: int) -> Sieve:
+    """The shingles that most documents have, down to a number of documents that leaves a bounded list.
+
+    Any order of the shingles gives the same links; this one keeps the groups small.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for _, members in _shingle_sets(batch.column(0), width):
+                waiting.append(members)
+                size += len(members)
+                if size >= COUNTED_AT_ONCE:
+                    yield folded(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield folded(waiting)
+
+    def folded(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(_signed(shingles)), pa.array(n)], ["shingle", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    repeated = staged(counted.where("n > 1").withColumn("doublings", F.floor(F.log2("n")).cast("int")), "repeated-shingles")
+    left, least = MOST_COMMON, 64
+    for r in repeated.groupBy("doublings").count().orderBy(F.desc("doublings")).collect():  # 63 rows at most
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["doublings"]
+    return Sieve(repeated.where(F.col("doublings") >= least), "shingle")
+
+
+def first_members(members: np.ndarray, common: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
+    """Keys of a sorted set, of which ``common`` marks the common members; sets that can link share one."""
+    kept = len(members) + -len(members) * numerator // denominator + 1
+    rare = members[~common][:kept]
+    return np.concatenate([rare, members[common][: kept - len(rare)]])
+
+
 def _sets(docs: DataFrame, width: int, numerator: int, denominator: int) -> DataFrame:
-    """A row per document: id, row hash, set size, digest of the set and segment keys."""
+    """A row per document: id, row hash, set size, digest of the set and keys."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = Segments(numerator, denominator, 1024)
         for batch in batches:
             sizes, digests = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
             keys, counts = [], np.zeros(batch.num_rows + 1, np.int64)
             for i, members in _shingle_sets(batch.column(2), width):
-                if len(members) * denominator // numerator >= segments.lower[-2]:
-                    segments = Segments(numerator, denominator, 2 * len(members))
                 sizes[i] = len(members)
                 digests[i] = mix(members ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)
-                keys.append(segments.keys(members))
+                keys.append(first_members(members, common.value.passes(members), numerator, denominator))
                 counts[i + 1] = len(keys[-1])
             values = _signed(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -139,6 +140,29 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return docs.select("row_key", "text").mapInArrow(shingle, "row_key bigint, members binary").join(wanted, "row_key")
 
 
+def _dealt(rows: DataFrame, classes: DataFrame, outsiders_meet: bool = False) -> DataFrame:
+    """Deal the sets of each place out to cells that one task can hold.
+
+    Every set inside meets every set outside, and with ``outsiders_meet`` those
+    outside also meet each other. Sets inside need not meet.
+    """
+    rows = rows.distinct().join(classes.select("digest", "n"), "digest")
+    members = lambda side: F.ceil(F.sum(F.when(side, F.col("n")).otherwise(0)) / BLOCK_MEMBERS).cast("int")
+    sizes = rows.groupBy("place").agg(members(F.col("inside")).alias("inner"), members(~F.col("inside")).alias("outer"))
+    own = F.pmod(F.xxhash64("digest"), F.when(F.col("inside"), F.col("inner")).otherwise(F.col("outer"))).cast("int")
+    outer = F.sequence(F.lit(0), F.col("outer") - 1)
+    # A cell: a block of sets inside with one outside, or (from -2 down) two blocks outside.
+    across = F.when(F.col("inside"), F.transform(outer, lambda o: F.struct(F.col("own").alias("low"), o.alias("high")))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.col("inner") - 1), lambda i: F.struct(i.alias("low"), F.col("own").alias("high")))
+    )
+    among = F.transform(
+        F.filter(outer, lambda o: o != F.col("own")),
+        lambda o: F.struct((-2 - F.least(o, F.col("own"))).alias("low"), F.greatest(o, F.col("own")).alias("high")),
+    )
+    cells = F.when(F.col("inside") | F.lit(not outsiders_meet), across).otherwise(F.concat(across, among))
+    return rows.join(sizes, "place").withColumn("own", own).select("digest", "place", F.inline(cells))
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -159,49 +183,46 @@ def near_duplicates(
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     sets = staged(_sets(source, width, numerator, denominator), "shingle-sets")
-
-    by_key = Window.partitionBy("key").orderBy("digest")
-    tied = (
-        sets.select("digest", F.explode("keys").alias("key"))
-        .select("digest", F.first("digest").over(by_key).alias("before"))
-        .where("before != digest")
-        .distinct()
-    )
-    ends = tied.select(F.explode(F.array("digest", "before")).alias("node"), F.col("before").alias("key"))
-    groups = connected_components(ends).select(F.col("node").alias("digest"), F.col("label").alias("cluster"))
-
-    classes = sets.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n")
-    )
-    candidates = staged(classes.join(groups, "digest"), "candidate-sets")
-    blocks = candidates.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    dealt = (
-        candidates.join(blocks, "cluster")
-        .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("blocks = 1 or own != other")
-        .select(
-            "row_key", "digest", "cluster", "blocks", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-        )
+    classes = staged(
+        sets.where("digest is not null")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")),
+        "distinct-sets",
     )
+    keys = classes.select("digest", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("digest").alias("place"), F.max("digest").alias("last")).where("place != last").drop("last")
+    holders = staged(keys.join(shared, "key"), "shared-keys")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("digest")
         sets = [np.frombuffer(m, np.uint64) for m in group["members"]]
         root = SetTrie(sets, numerator, denominator).components()
-        return pd.DataFrame({"digest": group["digest"], "root": group["digest"].to_numpy()[root], "blocks": group["blocks"]})
-
-    members = _members(source, candidates.select("row_key").distinct(), width)
-    linked = staged(
-        dealt.join(members, "row_key")
-        .groupBy("cluster", "low", "high")
-        .applyInPandas(link, "digest bigint, root bigint, blocks int"),
-        "linked-sets",
+        return pd.DataFrame({"digest": group["digest"], "root": group["digest"].to_numpy()[root]})
+
+    def linked(dealt: DataFrame, name: str) -> DataFrame:
+        """The sets that meet in a cell of a place, each with the first set of its component there."""
+        met = dealt.join(classes.select("digest", "row_key"), "digest")
+        members = _members(source, met.select("row_key").distinct(), width)
+        found = met.join(members, "row_key").groupBy("place", "low", "high").applyInPandas(link, "digest bigint, root bigint")
+        return staged(found.where("digest != root").distinct(), name)
+
+    tied = linked(_dealt(holders.select("digest", "place", (F.col("digest") == F.col("place")).alias("inside")), classes), "first-links")
+    roots = tied.groupBy("digest").agg(F.min("root").alias("root"))
+    placed = holders.select("digest", "key").join(roots, "digest", "left").select("digest", "key", F.coalesce("root", "digest").alias("root"))
+    largest = (
+        placed.groupBy("key", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("key", F.col("most.root").alias("place"))
     )
-    roots, dealt_out = linked.where("blocks = 1").select("digest", "root"), linked.where("blocks > 1 and digest != root")
-    if not dealt_out.isEmpty():
-        ends = dealt_out.select(F.explode(F.array("digest", "root")).alias("node"), F.col("root").alias("key"))
-        roots = roots.union(connected_components(ends).select("node", "label"))
+    unsettled = placed.join(largest, "key").select("digest", "place", (F.col("root") == F.col("place")).alias("inside"))
+    met = linked(_dealt(unsettled, classes, outsiders_meet=True), "second-links")
 
+    links = tied.union(met)
+    ends = links.select(F.explode(F.array("digest", "root")).alias("node"), F.col("root").alias("key"))
+    roots = connected_components(ends).select(F.col("node").alias("digest"), F.col("label").alias("root"))
     rooted = classes.select("digest", "first_id").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.join(smallest, "root").select("digest", "component_id")

@@ -117,8 +117,8 @@ def _spectrum(spark: SparkSession, scatter: np.ndarray, components: int) -> tupl
             yield pd.DataFrame({"id": frame["id"], "found": found})
 
     dealt = lambda count: spark.range(0, count, 1, min(count, spark.sparkContext.defaultParallelism))
-    rows = dealt(len(primes)).mapInPandas(residues, "id long, found array<long>").orderBy("id").collect()
-    polynomial = exact_spectrum.combine(primes, np.array([r["found"] for r in rows], np.int64))
+    rows = dealt(len(primes)).mapInPandas(residues, "id long, found array<long>").collect()
+    polynomial = exact_spectrum.combine(primes, np.array([r["found"] for r in sorted(rows)], np.int64))
     wanted = min(components, exact_spectrum.roots_above(polynomial, 0, 0))
     if not wanted:
         return np.zeros(0), np.zeros((0, size))
@@ -132,7 +132,7 @@ def _spectrum(spark: SparkSession, scatter: np.ndarray, components: int) -> tupl
                 found.append((i, value / (1 << exact_spectrum.EXTRA_BITS), vector.tolist()))
             yield pd.DataFrame(found, columns=["id", "root", "vector"])
 
-    rows = dealt(wanted).mapInPandas(solve, "id long, root double, vector array<double>").orderBy("id").collect()
+    rows = sorted(dealt(wanted).mapInPandas(solve, "id long, root double, vector array<double>").collect())
     return np.array([r["root"] for r in rows]), np.array([r["vector"] for r in rows])
 
 

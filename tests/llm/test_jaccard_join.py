@@ -7,9 +7,11 @@ from itertools import combinations
 import numpy as np
 
 from recordflow.llm import jaccard_join
-from recordflow.llm.jaccard_join import Segments, near_duplicates
+from recordflow.llm.jaccard_join import first_members, near_duplicates
 from recordflow.llm.settrie import SetTrie
 
+members = jaccard_join._members
+
 
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
@@ -73,17 +75,29 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
-def test_linked_sets_share_a_segment():
+def test_linked_sets_share_a_key():
     rng = np.random.default_rng(1)
-    segments = Segments(85, 100, 5000)
     for _ in range(2000):
-        n = int(rng.integers(7, 200))
+        n = int(rng.integers(1, 200))
         a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64) * np.uint64(2))
         away = int(rng.integers(0, n * 15 // 100 + 1))
         b = np.unique(np.concatenate([a[rng.permutation(len(a))[away:]], rng.integers(0, 2**63, int(rng.integers(0, 3))).astype(np.uint64)]))
         shared = len(np.intersect1d(a, b))
         if 100 * shared >= 85 * (len(a) + len(b) - shared):
-            assert len(np.intersect1d(segments.keys(a), segments.keys(b)))
+            kind = np.uint64(rng.integers(2, 6))
+            keys = [first_members(s, s // np.uint64(2) % kind == 0, 85, 100) for s in (a, b)]
+            assert len(np.intersect1d(*keys))
+
+
+def test_a_common_line_ties_nothing(spark, monkeypatch):
+    """Documents that share frequent lines only are never compared."""
+    rng = random.Random(5)
+    lines = [" ".join(f"l{i}x{k}" for k in range(12)) for i in range(4)]
+    rows = [(i, f"{rng.choice(lines)} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) + f" {rng.choice(lines)}") for i in range(400)]
+    compared = []
+    monkeypatch.setattr(jaccard_join, "_members", lambda docs, wanted, width: compared.append(wanted.count()) or members(docs, wanted, width))
+    check(spark, rows)
+    assert compared == [0, 0]
 
 
 def test_tree_finds_the_links_of_all_pairs():
