@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.textwords import unused_name
+
 REMEMBERED = 250_000  # encoded words that a worker keeps
 LONG_WORD = 200
 ROWS = 500  # texts converted at a time, so that few results are held beside a whole batch of texts
@@ -182,8 +184,8 @@ def _mapped(docs: DataFrame, source: str, target: str, kind: str, vocabulary: st
             made = made.cast(pa.binary() if kind == "binary" else pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*batch.schema.names[:-1], target])
 
-    kept = docs.withColumn("_source", F.col(source)).drop(target)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_source")
+    kept = docs.select("*", F.col(source).alias(unused_name(docs.columns))).drop(target)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1])
     return kept.mapInArrow(run, f"{fields}, `{target}` {kind}")
 
 

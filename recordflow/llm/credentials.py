@@ -2,10 +2,10 @@
 
 Patterns find candidates in every text. A credential that was pasted into one
 project looks just like the sample key that half the web has copied, so each
-candidate value is counted over the whole corpus: in how many repositories and
-with how many owners it stands. Values of few owners look live; widely copied
-ones are examples. Bare random-looking strings, which no keyword vouches for,
-are reported only where they look live.
+candidate value is counted over the whole corpus, by its hash: in how many
+repositories and with how many owners it stands. Values that few repositories of
+few owners hold look live; widely copied ones are examples. Bare random-looking
+strings, which no keyword vouches for, are reported only where they look live.
 
 Everything runs as DataFrame expressions. Positions come from marking the matches
 in the text with control characters, splitting at the marks and summing the
@@ -17,8 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.plans.files import staged
+
 #: A value with more owners than this is a copied example.
 FEW_OWNERS = 3
+#: So is a value that stands in more repositories than this, whoever owns them.
+FEW_REPOSITORIES = 10
 #: A value with fewer different characters than this is a placeholder.
 VARIED = 6
 
@@ -57,9 +61,9 @@ def find_secrets(
 
     Returns a row per input row: ``doc_id``, ``row_key`` (a hash of the row) and
     ``secrets``, an array in the order of ``start``, then kind as in ``PATTERNS``.
-    Each entry has ``start`` and ``end`` (characters, end exclusive), ``kind``,
-    ``repositories`` and ``owners`` (how many hold the value) and ``live`` (few
-    owners, and no placeholder). Null and empty texts hold none. Repeated rows give
+    Each entry has ``start``, ``value_start`` and ``end`` (characters, end exclusive),
+    ``kind``, ``repositories`` and ``owners`` (how many hold the value) and ``live``
+    (few of either, and no placeholder). Null and empty texts hold none. Repeated rows give
     repeated results and count once; a missing repository or owner counts as none.
     Other columns are ignored.
     """
@@ -77,43 +81,71 @@ def find_secrets(
     ).select("row_key", "repository", "owner", "p.*")
     so_far = Window.partitionBy("row_key", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shortest = F.create_map(*[F.lit(x) for kind, least, _ in PATTERNS for x in (kind, least)])
-    found = (
+    varied = F.size(F.array_distinct(F.split("value", ""))) >= VARIED
+    found = staged(
         pieces.dropDuplicates(["row_key", "kind", "place"])
         .withColumn("end", F.sum("length").over(so_far))
         .where(F.col("value").isNotNull() & (F.length("value") >= shortest[F.col("kind")]))
-        .withColumn("start", F.col("end") - F.col("length"))
+        .select(
+            "row_key",
+            "repository",
+            "owner",
+            "kind",
+            (F.col("end") - F.col("length")).alias("start"),
+            (F.col("end") - F.length("value")).alias("value_start"),
+            "end",
+            F.sha2("value", 256).alias("value_hash"),
+            varied.alias("varied"),
+        ),
+        "secret-candidates",
     )
-    spread = found.groupBy("value").agg(
+    spread = found.groupBy("value_hash").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
-    varied = F.size(F.array_distinct(F.split("value", ""))) >= VARIED
     rank = F.array_position(F.array(*[F.lit(k) for k, _, _ in PATTERNS]), F.col("kind"))
+    few = (F.col("owners") <= FEW_OWNERS) & (F.col("repositories") <= FEW_REPOSITORIES)
     judged = (
-        found.join(spread, "value")
-        .withColumn("live", (F.col("owners") <= FEW_OWNERS) & varied)
+        found.join(spread, "value_hash")
+        .withColumn("live", few & F.col("varied"))
         .where(F.col("kind").isin(BASE_KINDS) | F.col("live"))
         .groupBy(F.col("row_key").alias("_key"))
-        .agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind", "repositories", "owners", "live"))).alias("secrets"))
+        .agg(
+            F.array_sort(
+                F.collect_list(F.struct("start", rank.alias("rank"), "value_start", "end", "kind", "repositories", "owners", "live"))
+            ).alias("secrets")
+        )
     )
     out = rows.select("doc_id", "row_key").join(judged, F.col("row_key") == F.col("_key"), "left")
-    entry = lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind", "repositories", "owners", "live")])
-    none = F.array().cast("array<struct<start: bigint, end: bigint, kind: string, repositories: bigint, owners: bigint, live: boolean>>")
+    entry = lambda s: F.struct(*[s[c].alias(c) for c in ("start", "value_start", "end", "kind", "repositories", "owners", "live")])
+    none = F.array().cast("array<struct<start: bigint, value_start: bigint, end: bigint, kind: string, repositories: bigint, owners: bigint, live: boolean>>")
     return out.select(F.col("doc_id").alias(doc_id), "row_key", F.coalesce(F.transform("secrets", entry), none).alias("secrets"))
 
 
+def _masked(text: Column, live: Column) -> Column:
+    """The text with the values of the given findings replaced; findings that overlap leave one mask."""
+
+    def mask(done: Column, s: Column) -> Column:
+        between = F.substring(text, done["upto"] + 1, F.greatest(s["value_start"] - done["upto"], F.lit(0)).cast("int"))
+        masked = F.when(s["value_start"] >= done["upto"], F.concat(done["text"], between, F.lit("[secret]"))).otherwise(done["text"])
+        return F.struct(F.greatest(done["upto"], s["end"].cast("int")).alias("upto"), masked.alias("text"))
+
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["upto"] + 1, F.length(text)))
+    by_value = F.array_sort(F.transform(live, lambda s: F.struct(s["value_start"].alias("value_start"), s["end"].alias("end"))))
+    return F.aggregate(by_value, F.struct(F.lit(0).alias("upto"), F.lit("").alias("text")), mask, rest)
+
+
 def mask_live_secrets(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source"
 ) -> DataFrame:
-    """The same rows with the secrets masked in every text that holds a live-looking one.
+    """The same rows with the value of every live-looking secret replaced by ``[secret]``.
 
-    Texts that hold only widely copied examples or nothing stay as they are.
+    Copied examples, placeholders and all other text stay as they are, as do null
+    and empty texts.
     """
     found = find_secrets(docs, doc_id=doc_id, text=text, repository=repository, owner=owner)
-    leaking = found.where(F.exists("secrets", lambda s: s["live"])).select(F.col("row_key").alias("_leaking")).distinct()
-    key = F.xxhash64(doc_id, repository, owner, text)
-    masked = F.col(text)
-    for _, _, pattern in PATTERNS:
-        masked = F.regexp_replace(masked, pattern, "$1[secret]")
-    keyed = docs.withColumn("_key", key)
-    joined = keyed.join(leaking, F.col("_key") == F.col("_leaking"), "left")
-    return joined.withColumn(text, F.when(F.col("_leaking").isNotNull(), masked).otherwise(F.col(text))).select(*docs.columns)
+    live = found.select("row_key", F.filter("secrets", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(doc_id, repository, owner, text).alias("row_key"))
+    joined = keyed.join(live.dropDuplicates(["row_key"]), "row_key", "left")
+    body = F.col("row")[text]
+    masked = F.when(F.col("live").isNotNull(), _masked(body, F.col("live"))).otherwise(body)
+    return joined.select(*[masked.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

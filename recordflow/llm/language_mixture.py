@@ -22,17 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.textwords import unused_name
+
 SLOTS = 1 << 15
 #: Log-likelihood that another language has to gain, for each doubling of the text.
 PENALTY = 3.0
 #: Bytes of a text whose n-grams are hashed at a time.
 PIECE = 1 << 20
 
-LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
 _SPACE = np.arange(256, dtype=np.uint32)
 _SPACE[:97] = _SPACE[123:128] = 32
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; fractions, raised and circled digits are none."""
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMERAL.finditer(text))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """How often each slot's n-grams occur in a text."""
     data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
@@ -123,7 +130,7 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text")
             found = []
             for body in batch.column(batch.num_columns - 1):
                 body = body.as_py()
-                if not names or not body or not LETTER.search(body):
+                if not names or not body or not has_letter(body):
                     found.append(("und", 0.0, []))
                     continue
                 share = infer(ngram_counts(body), known.value)
@@ -140,6 +147,6 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text")
 
     kept = docs.drop("lang_pred", "score", "lang_shares")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.withColumn("_text", F.col(text)).mapInArrow(
+    return kept.select("*", F.col(text).alias(unused_name(kept.columns))).mapInArrow(
         predict, f"{fields}, lang_pred string, score double, lang_shares map<string, double>"
     )

@@ -31,6 +31,11 @@ NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[9:14] = NOT_SPACE[32] = False
 
 
+def unused_name(columns: list[str]) -> str:
+    """A column name that none of the given ones equals."""
+    return "_" + max(columns, key=len, default="")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -45,5 +45,23 @@ def test_owners_separate_examples_from_live_secrets(spark):
     assert masked == {d[0]: d[1] for d in docs} | {100: "key [secret] here"}
 
 
+def test_a_value_in_many_repositories_of_one_owner_is_an_example(spark):
+    copied = "Wq4tY8uI2oP6aS1dF5gH9jK3lZ7xC0vB"
+    frame = spark.createDataFrame([(i, f"password={copied}", "hot", "", 0) for i in range(50)], SCHEMA)
+    assert {s["live"] for r in find_secrets(frame).collect() for s in r["secrets"]} == {False}
+    assert {r["text"] for r in mask_live_secrets(frame).collect()} == {f"password={copied}"}
+
+
+def test_only_live_values_are_masked(spark):
+    """Short matches, copied examples and columns with any name are left alone."""
+    own, copied = "Zk3vQ9xLm2Tn8RpWb5Yc7Hd4Jf6Gs1Va", "sample99"
+    text = f"token: yes \u00e9 password={copied} secret: {own} token=0123456789abcdef01234567 end"
+    docs = [(1, text, "me", "kept", 7), (2, None, "me", "kept", 7), *[(i, f"password={copied}", f"o{i}", "kept", 7) for i in range(3, 9)]]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, _key string, row int")
+    rows = {r["doc_id"]: tuple(r) for r in mask_live_secrets(frame).collect()}
+    want = text.replace(own, "[secret]").replace("0123456789abcdef01234567", "[secret]")
+    assert rows == {d[0]: d for d in docs} | {1: (1, want, "me", "kept", 7)}
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -25,6 +25,13 @@ def test_held_out_accuracy_and_mixtures(spark):
     assert [(out[i]["lang_pred"], out[i]["score"]) for i in (101, 102, 103)] == [("und", 0.0)] * 3
 
 
+def test_numerals_are_no_letters_and_other_columns_stay(spark):
+    model = learn(spark.createDataFrame([(text("xa", 60), "xa")], "text string, lang string"))
+    rows = [("12 \u00bd \u00b2 \u2460", "a", 1), ("12 \u00bd ka", "b", 2)]
+    out = identify(spark.createDataFrame(rows, "text string, _text string, lang_pred int"), model).collect()
+    assert [(r["_text"], r["lang_pred"]) for r in out] == [("a", "und"), ("b", "xa")]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = learn(empty)
