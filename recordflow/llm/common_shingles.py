@@ -1,0 +1,113 @@
+"""The shingles that most documents have, as a filter of bounded size.
+
+Every document's shingles are counted, exactly but for rare collisions of
+shortened hashes. The hashes are cut into ranges by their first bits, and each
+range is counted by one task; a task folds what it has seen before it sends it
+on, so a shingle of a third of all documents costs little more than a rare one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recordflow.plans.files import staged
+
+MOST = 1 << 23  # shingles that may count as common; the filter has eight bits for each
+SLOT_BITS = 26
+RANGE_BYTES = 1 << 24  # text whose shingles one task counts
+LARGEST_RANGE_BITS = 20
+FOLDED_AT_ONCE = 1 << 21
+
+
+def _fold(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, place = np.unique(codes, return_inverse=True)
+    return codes, np.bincount(place, counts, len(codes)).astype(np.uint32)
+
+
+class CommonShingles:
+    """Knows the shingles that at least some number of documents have.
+
+    The number is the smallest power of two that leaves MOST shingles or fewer. A
+    few other shingles pass as well, the same ones for every document.
+    """
+
+    def __init__(self, texts: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarray]]):
+        text = texts.columns[0]
+        size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        bits = min(LARGEST_RANGE_BITS, (size // RANGE_BYTES).bit_length())
+
+        def send(sets: list[np.ndarray]) -> pa.RecordBatch:
+            codes, counts = np.unique(np.concatenate(sets) >> np.uint64(32 - bits), return_counts=True)
+            ranges, begin = np.unique(codes >> np.uint64(32), return_index=True)
+            ends = [*begin[1:].tolist(), len(codes)]
+            codes, often = codes.astype(np.uint32), counts > 1
+            once, more, n = [], [], []
+            for i, j in zip(begin.tolist(), ends, strict=True):
+                again = often[i:j]
+                once.append(codes[i:j][~again].tobytes())
+                more.append(codes[i:j][again].tobytes())
+                n.append(counts[i:j][again].astype(np.uint32).tobytes())
+            return pa.RecordBatch.from_pydict(
+                {"range": pa.array(ranges.astype(np.int32)), "once": pa.array(once, pa.binary()), "more": pa.array(more, pa.binary()), "n": pa.array(n, pa.binary())}
+            )
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting, held = [], 0
+            for batch in batches:
+                for members in sets_of(batch.column(0)):
+                    waiting.append(members)
+                    held += len(members)
+                    if held >= FOLDED_AT_ONCE:
+                        yield send(waiting)
+                        waiting, held = [], 0
+            if waiting:
+                yield send(waiting)
+
+        def add_up(sent: pa.Table) -> pa.Table:
+            joined = lambda name: np.frombuffer(b"".join(sent[name].to_pylist()), np.uint32)
+            once, more = joined("once"), joined("more")
+            codes, n = _fold(np.concatenate([once, more]), np.concatenate([np.ones(len(once), np.uint32), joined("n")]))
+            codes, doublings = codes[n > 1], np.log2(n[n > 1]).astype(np.uint8)
+            return pa.table(
+                {
+                    "range": sent["range"][:1],
+                    "codes": pa.array([codes.tobytes()], pa.binary()),
+                    "doublings": pa.array([doublings.tobytes()], pa.binary()),
+                    "sizes": pa.array([np.bincount(doublings, minlength=32).tolist()], pa.list_(pa.int64())),
+                }
+            )
+
+        repeated = staged(
+            texts.mapInArrow(count, "range int, once binary, more binary, n binary")
+            .groupBy("range")
+            .applyInArrow(add_up, "range int, codes binary, doublings binary, sizes array<bigint>"),
+            "repeated-shingles",
+        )
+        sizes = np.zeros(32, np.int64)
+        for r in repeated.select(F.posexplode("sizes")).groupBy("pos").sum("col").collect():  # 32 rows
+            sizes[r[0]] = r[1]
+        least = int(np.argmax(np.cumsum(sizes[::-1])[::-1] <= MOST))
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [
+                    np.unique(np.frombuffer(codes, np.uint32)[np.frombuffer(doublings, np.uint8) >= least] >> np.uint32(32 - SLOT_BITS + bits))
+                    for codes, doublings in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+                ]
+                width = 1 << (SLOT_BITS - bits)
+                marked = [np.packbits(np.bincount(slots, minlength=width).astype(bool)).tobytes() for slots in found]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marked, pa.binary())], ["range", "marked"])
+
+        self.bits = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
+        each = len(self.bits) >> bits
+        for r in repeated.mapInArrow(mark, "range int, marked binary").collect():  # as many bytes as the filter has
+            self.bits[r["range"] * each : (r["range"] + 1) * each] = np.frombuffer(r["marked"], np.uint8)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes >> np.uint64(64 - SLOT_BITS)
+        return (self.bits[slot >> np.uint64(3)] >> (np.uint8(7) - (slot & np.uint64(7)).astype(np.uint8))) & 1 == 1

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.common_shingles import CommonShingles
 from recordflow.llm.settrie import SetTrie
 from recordflow.llm.sieve import Sieve
 from recordflow.llm.textwords import NOT_SPACE, mix, runs, word_groups
@@ -35,8 +36,6 @@ from recordflow.operators.clusters import connected_components
 from recordflow.plans.files import staged
 
 BLOCK_MEMBERS = 1_000_000  # shingles of the sets that one block of a large group holds
-MOST_COMMON = 1 << 23  # shingles that may count as common: as many as a sieve tells apart
-COUNTED_AT_ONCE = 1 << 21
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -55,39 +54,6 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def _common_shingles(docs: DataFrame, width: int) -> Sieve:
-    """The shingles that most documents have, down to a number of documents that leaves a bounded list.
-
-    Any order of the shingles gives the same links; this one keeps the groups small.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for _, members in _shingle_sets(batch.column(0), width):
-                waiting.append(members)
-                size += len(members)
-                if size >= COUNTED_AT_ONCE:
-                    yield folded(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield folded(waiting)
-
-    def folded(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(_signed(shingles)), pa.array(n)], ["shingle", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    repeated = staged(counted.where("n > 1").withColumn("doublings", F.floor(F.log2("n")).cast("int")), "repeated-shingles")
-    left, least = MOST_COMMON, 64
-    for r in repeated.groupBy("doublings").count().orderBy(F.desc("doublings")).collect():  # 63 rows at most
-        left -= r["count"]
-        if left < 0:
-            break
-        least = r["doublings"]
-    return Sieve(repeated.where(F.col("doublings") >= least), "shingle")
-
-
 def first_members(members: np.ndarray, common: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
     """Keys of a sorted set, of which ``common`` marks the common members; sets that can link share one."""
     kept = len(members) + -len(members) * numerator // denominator + 1
@@ -97,7 +63,8 @@ def first_members(members: np.ndarray, common: np.ndarray, numerator: int, denom
 
 def _sets(docs: DataFrame, width: int, numerator: int, denominator: int) -> DataFrame:
     """A row per document: id, row hash, set size, digest of the set and keys."""
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
+    texts = docs.select("text")
+    common = docs.sparkSession.sparkContext.broadcast(CommonShingles(texts, lambda column: (m for _, m in _shingle_sets(column, width))))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,10 +26,10 @@ class Sieve:
             .groupBy("word")
             .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
             .where("word is not null")
-            .toPandas()  # a row for each 32 bits at most
+            .toArrow()  # a row for each 32 bits at most
         )
         self.bits = np.zeros(1 << (self.size - 5), np.uint32)
-        self.bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         slot = hashes.astype(np.uint64) >> np.uint64(64 - self.size)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from recordflow.llm import jaccard_join
+from recordflow.llm import common_shingles, jaccard_join
 from recordflow.llm.jaccard_join import first_members, near_duplicates
 from recordflow.llm.settrie import SetTrie
 
@@ -110,3 +110,16 @@ def test_tree_finds_the_links_of_all_pairs():
             sets.append(np.unique(np.concatenate([keep, rng.integers(0, 50, int(rng.integers(1, 4))).astype(np.uint64)])))
         sets = list({s.tobytes(): s for s in sets}.values())
         assert SetTrie(sets, 85, 100).components() == all_pairs([set(s.tolist()) for s in sets])
+
+
+def test_common_shingles_are_those_of_most_documents(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    frequent, rare = rng.integers(0, 2**63, 50).astype(np.uint64) * np.uint64(2), rng.integers(0, 2**63, 4000).astype(np.uint64)
+    sets = [np.unique(np.concatenate([rng.choice(frequent, 20), rare[i * 40 : i * 40 + 40]])) for i in range(100)]
+    texts = spark.createDataFrame([(s.tobytes().hex(),) for s in sets], "text string").repartition(5)
+    for size in (1 << 24, 2000):
+        monkeypatch.setattr(common_shingles, "RANGE_BYTES", size)
+        monkeypatch.setattr(common_shingles, "MOST", 60)
+        found = common_shingles.CommonShingles(texts, lambda c: (np.frombuffer(bytes.fromhex(t), np.uint64) for t in c.to_pylist()))
+        assert found.passes(frequent).all()
+        assert found.passes(rare).mean() < 0.01
