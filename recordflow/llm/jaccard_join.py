@@ -1,17 +1,18 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Each document becomes the set of its distinct shingles, hashed and in one global
-order, rare shingles before common ones. Two sets can only link if they differ
-in few members, so they share one of their first members, their keys. Since a
-common shingle is a key only where nearly all of a set is common, documents that
-merely share a frequent line never meet. No step forms pairs:
+Each document becomes the set of its distinct shingles, hashed and in the global
+order of the hashes. Two sets can only link if they differ in few members, so if
+the order is cut into more segments than that, some segment is the same in both.
+Its members together are a key. Segments of one or two members are left out where
+enough others remain, so documents that merely share a line or a common phrase
+hardly ever share a key. No step forms pairs:
 
 1. The sets that share a key are tied to the first of them by digest. Each such
    first set and those tied to it are stored in a prefix tree, where the exact
    links are found (``settrie``). Large groups are dealt out in blocks.
-2. A key whose sets all hang together by now is settled. The sets of any other
-   key meet in a second tree, at the largest group among them: those inside it
-   need only be compared with those outside.
+2. A key whose sets all hang together by now is settled. The other sets of any
+   other key meet in a second tree, at the largest group among them: those inside
+   it need only be compared with those outside.
 3. The links of both steps are followed to their connected components.
 
 Documents with the same set count as one until the end. Sets are compared by
@@ -28,7 +29,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.common_shingles import CommonShingles
 from recordflow.llm.settrie import SetTrie
 from recordflow.llm.sieve import Sieve
 from recordflow.llm.textwords import NOT_SPACE, mix, runs, word_groups
@@ -54,26 +54,65 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def first_members(members: np.ndarray, common: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
-    """Keys of a sorted set, of which ``common`` marks the common members; sets that can link share one."""
-    kept = len(members) + -len(members) * numerator // denominator + 1
-    rare = members[~common][:kept]
-    return np.concatenate([rare, members[common][: kept - len(rare)]])
+class Segments:
+    """How many segments the sets of each size are cut into.
+
+    Sizes fall into classes. A set gives keys for its own class and for any larger
+    class that a partner may be in. Linked sets differ in at most ``differ`` members,
+    each of which spoils one segment; ``count`` is somewhat more.
+    """
+
+    def __init__(self, numerator: int, denominator: int, largest: int):
+        self.top, self.bottom = numerator, denominator
+        lower = [1]
+        while lower[-1] <= largest * denominator // numerator:
+            lower.append(max(lower[-1] + 1, lower[-1] * 6 // 5))
+        self.lower = np.array(lower)
+        self.differ = 2 * (self.lower[1:] - 1) * (denominator - numerator) // (denominator + numerator)
+        self.count = self.differ + 2 + self.differ // 4
+
+    def keys(self, members: np.ndarray) -> np.ndarray:
+        """Keys of a sorted set; sets that can link share one."""
+        size, found = len(members), []
+        c = int(np.searchsorted(self.lower, size, "right")) - 1
+        while self.lower[c] * self.top <= size * self.bottom:
+            if self.differ[c]:  # otherwise only equal sets link
+                n = int(self.count[c])
+                segment = ((members >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+                begin = np.flatnonzero(np.diff(segment, prepend=np.uint64(n + 1)))
+                held = np.diff(begin, append=size)
+                # Linked sets have at least ``alike`` segments in common. Leaving out fewer
+                # than that, by size alone, leaves one that both sets keep.
+                alike = n - int(self.differ[c])
+                small = n - len(begin) + np.cumsum(np.bincount(held, minlength=2))  # segments of so many members or fewer
+                if small[0] >= alike:
+                    # Too many empty segments: linked sets also share one of their first members.
+                    prefix = size - -(-size * self.top // self.bottom) + 1
+                    found.append(mix(members[:prefix] ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
+                    least = 0
+                else:
+                    least = int(np.searchsorted(small, alike, "left"))
+                sums = np.add.reduceat(mix(members + np.uint64(1)), begin)
+                kept = held >= least
+                found.append(mix(sums + segment[begin] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c))[kept])
+            c += 1
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def _sets(docs: DataFrame, width: int, numerator: int, denominator: int) -> DataFrame:
     """A row per document: id, row hash, set size, digest of the set and keys."""
-    texts = docs.select("text")
-    common = docs.sparkSession.sparkContext.broadcast(CommonShingles(texts, lambda column: (m for _, m in _shingle_sets(column, width))))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = Segments(numerator, denominator, 1024)
         for batch in batches:
             sizes, digests = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
             keys, counts = [], np.zeros(batch.num_rows + 1, np.int64)
             for i, members in _shingle_sets(batch.column(2), width):
+                if len(members) * denominator // numerator >= segments.lower[-2]:
+                    segments = Segments(numerator, denominator, 2 * len(members))
                 sizes[i] = len(members)
                 digests[i] = mix(members ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)
-                keys.append(first_members(members, common.value.passes(members), numerator, denominator))
+                keys.append(segments.keys(members))
                 counts[i + 1] = len(keys[-1])
             values = _signed(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -91,6 +130,20 @@ def _sets(docs: DataFrame, width: int, numerator: int, denominator: int) -> Data
     return docs.mapInArrow(shingle, f"doc_id {kind}, row_key bigint, n_shingles bigint, digest bigint, keys array<bigint>")
 
 
+def _holders(classes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The sets that hold each shared key."""
+    known = classes.sparkSession.sparkContext.broadcast(Sieve(shared, "key"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            keys = batch.column(1).flatten().to_numpy()
+            passed = known.value.passes(keys)
+            yield pa.RecordBatch.from_arrays([pa.array(digests[passed]), pa.array(keys[passed])], ["digest", "key"])
+
+    return classes.select("digest", "keys").mapInArrow(pick, "digest bigint, key bigint").join(shared, "key")
+
+
 def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The sets themselves, for the wanted rows (``row_key``) only."""
     known = docs.sparkSession.sparkContext.broadcast(Sieve(wanted, "row_key"))
@@ -158,7 +211,7 @@ def near_duplicates(
     )
     keys = classes.select("digest", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("digest").alias("place"), F.max("digest").alias("last")).where("place != last").drop("last")
-    holders = staged(keys.join(shared, "key"), "shared-keys")
+    holders = staged(_holders(classes, staged(shared, "shared-keys")), "key-holders")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("digest")
@@ -175,7 +228,7 @@ def near_duplicates(
 
     tied = linked(_dealt(holders.select("digest", "place", (F.col("digest") == F.col("place")).alias("inside")), classes), "first-links")
     roots = tied.groupBy("digest").agg(F.min("root").alias("root"))
-    placed = holders.select("digest", "key").join(roots, "digest", "left").select("digest", "key", F.coalesce("root", "digest").alias("root"))
+    placed = holders.where("digest != place").select("digest", "key").join(roots, "digest", "left").select("digest", "key", F.coalesce("root", "digest").alias("root"))
     largest = (
         placed.groupBy("key", "root")
         .agg(F.count("*").alias("n"))

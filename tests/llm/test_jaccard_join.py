@@ -6,8 +6,8 @@ from itertools import combinations
 
 import numpy as np
 
-from recordflow.llm import common_shingles, jaccard_join
-from recordflow.llm.jaccard_join import first_members, near_duplicates
+from recordflow.llm import jaccard_join
+from recordflow.llm.jaccard_join import Segments, near_duplicates
 from recordflow.llm.settrie import SetTrie
 
 members = jaccard_join._members
@@ -77,27 +77,26 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
 
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(1)
-    for _ in range(2000):
-        n = int(rng.integers(1, 200))
+    segments = Segments(85, 100, 5000)
+    for _ in range(4000):
+        n = int(rng.integers(7, 400))
         a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64) * np.uint64(2))
         away = int(rng.integers(0, n * 15 // 100 + 1))
         b = np.unique(np.concatenate([a[rng.permutation(len(a))[away:]], rng.integers(0, 2**63, int(rng.integers(0, 3))).astype(np.uint64)]))
         shared = len(np.intersect1d(a, b))
         if 100 * shared >= 85 * (len(a) + len(b) - shared):
-            kind = np.uint64(rng.integers(2, 6))
-            keys = [first_members(s, s // np.uint64(2) % kind == 0, 85, 100) for s in (a, b)]
-            assert len(np.intersect1d(*keys))
+            assert len(np.intersect1d(segments.keys(a), segments.keys(b)))
 
 
-def test_a_common_line_ties_nothing(spark, monkeypatch):
-    """Documents that share frequent lines only are never compared."""
+def test_common_lines_group_nothing(spark, monkeypatch):
+    """Documents that share frequent lines only are hardly ever compared, and never grouped."""
     rng = random.Random(5)
     lines = [" ".join(f"l{i}x{k}" for k in range(12)) for i in range(4)]
-    rows = [(i, f"{rng.choice(lines)} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) + f" {rng.choice(lines)}") for i in range(400)]
+    rows = [(i, f"{rng.choice(lines)} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(200))) for i in range(400)]
     compared = []
     monkeypatch.setattr(jaccard_join, "_members", lambda docs, wanted, width: compared.append(wanted.count()) or members(docs, wanted, width))
     check(spark, rows)
-    assert compared == [0, 0]
+    assert max(compared) < 12
 
 
 def test_tree_finds_the_links_of_all_pairs():
@@ -111,15 +110,3 @@ def test_tree_finds_the_links_of_all_pairs():
         sets = list({s.tobytes(): s for s in sets}.values())
         assert SetTrie(sets, 85, 100).components() == all_pairs([set(s.tolist()) for s in sets])
 
-
-def test_common_shingles_are_those_of_most_documents(spark, monkeypatch):
-    rng = np.random.default_rng(6)
-    frequent, rare = rng.integers(0, 2**63, 50).astype(np.uint64) * np.uint64(2), rng.integers(0, 2**63, 4000).astype(np.uint64)
-    sets = [np.unique(np.concatenate([rng.choice(frequent, 20), rare[i * 40 : i * 40 + 40]])) for i in range(100)]
-    texts = spark.createDataFrame([(s.tobytes().hex(),) for s in sets], "text string").repartition(5)
-    for size in (1 << 24, 2000):
-        monkeypatch.setattr(common_shingles, "RANGE_BYTES", size)
-        monkeypatch.setattr(common_shingles, "MOST", 60)
-        found = common_shingles.CommonShingles(texts, lambda c: (np.frombuffer(bytes.fromhex(t), np.uint64) for t in c.to_pylist()))
-        assert found.passes(frequent).all()
-        assert found.passes(rare).mean() < 0.01
