@@ -3,9 +3,9 @@
 Each document becomes the set of its distinct shingles, hashed and in the global
 order of the hashes. Two sets can only link if they differ in few members, so if
 the order is cut into more segments than that, some segment is the same in both.
-Its members together are a key. Segments of one or two members are left out where
-enough others remain, so documents that merely share a line or a common phrase
-hardly ever share a key. No step forms pairs:
+Its members together are a key. The smallest segments are left out as far as enough
+others remain, so documents that merely share a line or a common phrase hardly
+ever share a key. No step forms pairs:
 
 1. The sets that share a key are tied to the first of them by digest. Each such
    first set and those tied to it are stored in a prefix tree, where the exact
@@ -80,21 +80,17 @@ class Segments:
                 n = int(self.count[c])
                 segment = ((members >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
                 begin = np.flatnonzero(np.diff(segment, prepend=np.uint64(n + 1)))
-                held = np.diff(begin, append=size)
-                # Linked sets have at least ``alike`` segments in common. Leaving out fewer
-                # than that, by size alone, leaves one that both sets keep.
-                alike = n - int(self.differ[c])
-                small = n - len(begin) + np.cumsum(np.bincount(held, minlength=2))  # segments of so many members or fewer
-                if small[0] >= alike:
+                found.append(mix(np.add.reduceat(mix(members + np.uint64(1)), begin) + segment[begin] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c)))
+                # Linked sets have at least ``alike`` segments in common. The last of those, in
+                # any order, is kept if each set leaves out fewer segments from the front of it.
+                alike, empty = n - int(self.differ[c]), n - len(begin)
+                if empty < alike:
+                    held = np.diff(begin, append=size)
+                    found[-1] = found[-1][np.lexsort((found[-1], held))[alike - 1 - empty :]]
+                else:
                     # Too many empty segments: linked sets also share one of their first members.
                     prefix = size - -(-size * self.top // self.bottom) + 1
                     found.append(mix(members[:prefix] ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
-                    least = 0
-                else:
-                    least = int(np.searchsorted(small, alike, "left"))
-                sums = np.add.reduceat(mix(members + np.uint64(1)), begin)
-                kept = held >= least
-                found.append(mix(sums + segment[begin] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c))[kept])
             c += 1
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
