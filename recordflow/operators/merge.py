@@ -1,11 +1,12 @@
 """Upserts and merges of person batches into the stored users table, as joins.
 
 Plain Parquet tables have no MERGE statement, so a merge is planned here as
-DataFrame joins and written as a new table version by the caller.
+DataFrame joins. Its outcome is the rows that each batch inserts or changes; the
+caller stores those, and ``apply_changes`` merges them with the table when it is read.
 
 ``plan_upsert`` applies one or many ordered batches in a single distributed
-pass and gives exactly the table that loading them one after another would
-give. For a complete merge key k (no NULL part) the sequential semantics are:
+pass and gives exactly the changes that loading them one after another would
+make. For a complete merge key k (no NULL part) the sequential semantics are:
 
 * k is *present* before batch b if a stored row has it, or an earlier batch
   had a source row with it (that batch inserted it);
@@ -16,9 +17,9 @@ give. For a complete merge key k (no NULL part) the sequential semantics are:
   stored, and each later applied batch with k (one row, else it conflicts)
   overwrites the update columns of every row with k.
 
-So the final rows of k are its stored rows, or the rows its first batch
-inserted, carrying the update columns of the last applied batch that touched
-k after it was present. Rows whose key has a NULL part never match: they are
+So each stored row of k, or each row its first batch inserted, passes through the
+update columns of every later applied batch with k; a batch that changes no value
+leaves no new version. Rows whose key has a NULL part never match: they are
 inserted by every load. Everything is computed with grouped aggregates and a
 window partitioned by key whose groups hold at most one row per batch.
 """
@@ -55,26 +56,41 @@ def new_id() -> Column:
 
 @dataclass
 class UpsertPlan:
-    """The outcome of applying ordered batches: rows after, per-batch counts, first failure."""
+    """The outcome of applying ordered batches: inserted and changed rows, per-batch counts, first failure."""
 
-    rows: DataFrame
+    target: DataFrame
+    changes: DataFrame  # whole rows as each batch leaves them, with its batch_id
     batch_stats: DataFrame
     failed_batch: str | None
     _cached: list
 
+    @property
+    def rows(self) -> DataFrame:
+        """The whole table afterwards."""
+        return apply_changes(self.target, self.changes, ["batch_id"])
+
     def release(self) -> None:
         for df in self._cached:
             df.unpersist()
 
 
-def _with_updates(update: list[str]) -> list[Column]:
-    out = []
-    for c in USER_COLUMNS:
-        if c in update:
-            out.append(F.when(F.col("_hit"), F.col("_new_" + c)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return out
+def apply_changes(rows: DataFrame, changes: DataFrame, order: list[str]) -> DataFrame:
+    """Rows with each changed one replaced by its last version in ``order``, and the new ones added."""
+    others = [c for c in USER_COLUMNS if c != "id"]
+    latest = changes.groupBy("id").agg(F.max(F.struct(*order, *others)).alias("row"))
+    unchanged = rows.select(*USER_COLUMNS).join(changes.select("id"), "id", "left_anti")
+    return unchanged.unionByName(latest.select("id", *[F.col("row")[c].alias(c) for c in others]))
+
+
+def _versions(rows: DataFrame, update: list[str], batch: str) -> DataFrame:
+    """The versions that rows pass through: as inserted by ``_from`` (NULL: stored before), then as updated."""
+    first = F.struct(F.col("_from").alias(batch), *update)
+    passed = F.concat(F.array(first), F.coalesce("_updates", F.array().cast(rows.schema["_updates"].dataType)))
+    values = lambda v: F.struct(*[v[c] for c in update])
+    changed = lambda v, i: (i == 0) | ~values(v).eqNullSafe(values(F.get("_passed", i - 1)))
+    kept = F.filter(F.filter("_passed", changed), lambda v: v[batch].isNotNull())
+    others = [c for c in USER_COLUMNS if c not in update]
+    return rows.withColumn("_passed", passed).select(*others, F.inline(kept)).select(*USER_COLUMNS, batch)
 
 
 def plan_upsert(
@@ -112,24 +128,22 @@ def plan_upsert(
     per_key = kbc.groupBy(*key).agg(
         F.max(batch).alias("_last"), F.min("_b0").alias("_b0"), F.min("_t").alias("_t")
     )
-    latest = (
-        src_keyed.join(per_key.where((F.col("_t") > 0) | (F.col("_last") > F.col("_b0"))), key)
-        .where(F.col(batch) == F.col("_last"))
-        .select(*key, *[F.col(c).alias("_new_" + c) for c in update], F.lit(True).alias("_hit"))
+    # One source row for each key and batch: more would be a conflict.
+    updates = (
+        src_keyed.join(kbc.where("_present").select(*key, batch), [*key, batch])
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct(batch, *update))).alias("_updates"))
     )
-
-    kept = target.where(~has_key).select(*USER_COLUMNS)
-    updated = target.where(has_key).join(latest, key, "left").select(*_with_updates(update))
+    stored_rows = target.where(has_key).join(updates, key).withColumn("_from", F.lit(None).cast("string"))
     first_rows = (
         src_keyed.join(per_key.where(F.col("_t") == 0), key)
         .where(F.col(batch) == F.col("_b0"))
-        .drop("_last", "_b0", "_t")
-        .join(latest, key, "left")
+        .join(updates, key, "left")
         .withColumn("id", new_id())
+        .withColumnRenamed(batch, "_from")
     )
-    inserted = first_rows.select(*_with_updates(update))
-    keyless = source.where(~has_key & applied).withColumn("id", new_id()).select(*USER_COLUMNS)
-    rows = kept.unionByName(updated).unionByName(inserted).unionByName(keyless)
+    keyless = source.where(~has_key & applied).withColumn("id", new_id()).select(*USER_COLUMNS, batch)
+    changes = _versions(stored_rows, update, batch).unionByName(_versions(first_rows, update, batch)).unionByName(keyless)
 
     rows_per_key = F.when(F.col("_t") > 0, F.col("_t")).otherwise(F.col("_s0"))
     keyed_stats = kbc.groupBy(batch).agg(
@@ -149,7 +163,7 @@ def plan_upsert(
             .alias("inserted_rows"),
         )
     )
-    return UpsertPlan(rows, stats, failed, [kb])
+    return UpsertPlan(target, changes.withColumnRenamed(batch, "batch_id"), stats, failed, [kb])
 
 
 def merge_preview(target: DataFrame, source: DataFrame, key: list[str] = MATCH_KEY) -> DataFrame:

@@ -148,7 +148,10 @@ def load_feed(
                 "duplicates_removed bigint, updated_rows bigint, inserted_rows bigint, rows_after bigint",
             )
             entry_df = entry_df.withColumn("origin", F.lit(origin).cast("string"))
-            wh.commit_users(plan.rows if changed else None, entry_df)
+            if changed:
+                wh.commit_changes(plan.changes, entry_df)
+            else:
+                wh.commit_users(None, entry_df)
             report.committed = [m["batch_id"] for m in metrics]
             report.stats = entries
     finally:

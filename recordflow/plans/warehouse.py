@@ -1,20 +1,23 @@
 """The stored tables: a catalog database holding users, postcode and a load log.
 
 Every table is an external Parquet table under the warehouse root. The users
-table is versioned: a load writes the merged rows to a new snapshot folder,
-appends its batches to the load log, and then points the table at the new
-snapshot; a plain append adds files to the current one. A load therefore never overwrites files it is reading, a failed
-load leaves the table as it was, and the log is the durable record of what
-was committed: reopening a warehouse in a new session re-registers the tables
-and moves users to the newest logged snapshot, so interrupted backfills and
-streams resume at the next uncommitted batch.
+table is kept as a snapshot and the changes made since: a load appends only the
+rows that it inserted or changed, then logs its batches, and the view ``users``
+merges both when it is read. ``compact`` writes the merged rows as the next
+snapshot. Changes count only once their commit is logged, so a failed or stopped
+load leaves the table as it was, and the log is the durable record of what was
+committed: reopening a warehouse in a new session registers the tables again, and
+interrupted backfills and streams resume at the next uncommitted batch.
+
+Changes stay after a compaction, so every version of a row can be read, and the
+table as any batch left it.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,17 +38,21 @@ LOG_SCHEMA = T.StructType(
         T.StructField("inserted_rows", T.LongType()),
         T.StructField("rows_after", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("change_set", T.StringType()),
     ]
 )
-
+CHANGES_SCHEMA = T.StructType(
+    [*USERS_SCHEMA.fields, T.StructField("batch_id", T.StringType()), T.StructField("change_set", T.StringType())]
+)
 
 REBUILD = "rebuild"  # stamp of the log row that empties the users table
-_LOG_OWN = ("seq", "snapshot", "committed_at")
+COMPACTION = "compaction"  # stamp of the log row that only writes the current rows anew
+_LOG_OWN = ("seq", "snapshot", "committed_at", "change_set")
 _LOG_COUNTS = ["input_rows", "rejected_rows", "duplicates_removed", "updated_rows", "inserted_rows", "rows_after"]
 
 
 class Warehouse:
-    """Tables ``users``, ``postcode`` and ``load_log`` of one database under ``root``."""
+    """View ``users`` and tables ``postcode`` and ``load_log`` of one database under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "recordflow"):
         self.spark = spark
@@ -58,6 +65,14 @@ class Warehouse:
     def users_table(self) -> str:
         return f"`{self.database}`.users"
 
+    @property
+    def snapshot_table(self) -> str:
+        return f"`{self.database}`.users_snapshot"
+
+    @property
+    def changes_table(self) -> str:
+        return f"`{self.database}`.user_changes"
+
     @property
     def postcode_table(self) -> str:
         return f"`{self.database}`.postcode"
@@ -81,9 +96,12 @@ class Warehouse:
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
         self._latest_known = False
-        if not self._exists("users"):
+        if not self._exists("users_snapshot"):
             location = users_seed or f"{self.root}/users/empty"
-            sql(f"CREATE TABLE {self.users_table} ({ddl(USERS_SCHEMA)}) USING parquet LOCATION '{location}'")
+            sql(f"CREATE TABLE {self.snapshot_table} ({ddl(USERS_SCHEMA)}) USING parquet LOCATION '{location}'")
+        if not self._exists("user_changes"):
+            location = f"{self.root}/user_changes"
+            sql(f"CREATE TABLE {self.changes_table} ({ddl(CHANGES_SCHEMA)}) USING parquet LOCATION '{location}'")
         if not self._exists("postcode"):
             sql(
                 f"CREATE TABLE {self.postcode_table} ({ddl(POSTCODE_SCHEMA)}) "
@@ -94,8 +112,7 @@ class Warehouse:
             if not files.exists(self.spark, f"{self.root}/load_log"):
                 self._latest, self._latest_known = None, True
         latest = self.latest_commit()
-        if latest is not None:
-            self._point_users_at(latest["snapshot"])
+        self._point_users_at(latest["snapshot"] if latest is not None else self.current_users_location())
         return self
 
     def users(self) -> DataFrame:
@@ -144,19 +161,53 @@ class Warehouse:
         self.commit_users(empty, self.spark.createDataFrame([(REBUILD, 0)], "stamp string, rows_after bigint"))
 
     def append_users(self, rows: DataFrame) -> None:
-        """Append rows to users; only the new rows are written.
+        """Append rows with new ids to users; only these rows are written."""
+        self.commit_changes(rows.select(*USER_COLUMNS, F.lit(None).cast("string").alias("batch_id")), None)
+
+    def commit_changes(self, changes: DataFrame, entries: DataFrame | None) -> None:
+        """Store inserted and changed rows, each with the batch that made it so, and log ``entries``."""
+        change_set = uuid.uuid4().hex
+        changes.select(*USER_COLUMNS, "batch_id", F.lit(change_set).alias("change_set")).write.insertInto(self.changes_table)
+        self.commit_users(None, entries, change_set)
+
+    def compact(self) -> None:
+        """Write the current rows as the next snapshot, so that reading them needs no merge."""
+        latest = self.latest_commit()
+        rows_after = latest["rows_after"] if latest is not None else None
+        entry = self.spark.createDataFrame([(COMPACTION, rows_after)], "stamp string, rows_after bigint")
+        self.commit_users(self.users(), entry)
 
-        The files join the current snapshot. While the table still reads the rows
-        it was created from, which are never written to, they are copied once.
+    def _committed_sets(self) -> DataFrame:
+        return self.log().where("change_set is not null").select("seq", "change_set").distinct()
+
+    def history(self) -> DataFrame:
+        """Every version of each users row since the table was last emptied or replaced.
+
+        ``valid_from`` is the batch that made the version, NULL for rows that no batch
+        brought; ``valid_to`` the batch that replaced it, NULL for the current one.
         """
-        own = files.qualified(self.spark, f"{self.root}/users/snapshot-")
-        if files.qualified(self.spark, self.current_users_location()).startswith(own):
-            rows.select(*USER_COLUMNS).write.insertInto(self.users_table)
-            self.commit_users(None, None)
-        else:
-            self.commit_users(self.users().unionByName(rows.select(*USER_COLUMNS)), None)
+        commits = self.log().select("seq", "stamp", "snapshot").distinct().orderBy("seq").collect()  # one row for each load
+        start, snapshot, current = 0, None, None
+        for c in commits:
+            if c["snapshot"] != current and (snapshot is None or c["stamp"] != COMPACTION):
+                start, snapshot = c["seq"], c["snapshot"]
+            current = c["snapshot"]
+        first = self.spark.table(self.snapshot_table)
+        if snapshot is not None and snapshot != current:
+            first = self.spark.read.schema(USERS_SCHEMA).parquet(snapshot)
+        changes = self.spark.table(self.changes_table).join(self._committed_sets().where(F.col("seq") >= start), "change_set")
+        versions = first.withColumns({"batch_id": F.lit(None).cast("string"), "seq": F.lit(-1)}).unionByName(changes.drop("change_set"))
+        by_age = Window.partitionBy("id").orderBy("seq", "batch_id")
+        return versions.withColumn("valid_to", F.lead("batch_id").over(by_age)).select(
+            *USER_COLUMNS, F.col("batch_id").alias("valid_from"), "valid_to"
+        )
+
+    def users_as_of(self, batch_id: str) -> DataFrame:
+        """The users table as it stood once a batch was loaded, for batches loaded in ascending order."""
+        begun = F.col("valid_from").isNull() | (F.col("valid_from") <= batch_id)
+        return self.history().where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > batch_id))).select(*USER_COLUMNS)
 
-    def commit_users(self, rows: DataFrame | None, entries: DataFrame | None) -> str:
+    def commit_users(self, rows: DataFrame | None, entries: DataFrame | None, change_set: str | None = None) -> str:
         """Write ``rows`` as the next users snapshot, log ``entries``, switch the table.
 
         ``rows`` None keeps the current snapshot (nothing to change) but still
@@ -167,7 +218,7 @@ class Warehouse:
         latest = self.latest_commit()
         seq = (latest["seq"] + 1) if latest is not None else 1
         if rows is not None:
-            snapshot = f"{self.root}/users/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
+            snapshot = files.qualified(self.spark, f"{self.root}/users/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}")
             rows.select(*USER_COLUMNS).write.parquet(snapshot)
         else:
             snapshot = self.current_users_location()
@@ -184,16 +235,35 @@ class Warehouse:
             F.lit(snapshot).alias("snapshot"),
             *[F.col(c).cast("bigint") for c in _LOG_COUNTS],
             F.current_timestamp().alias("committed_at"),
+            F.lit(change_set).cast("string").alias("change_set"),
         )
         logged.write.insertInto(self.log_table)
-        self._point_users_at(snapshot)
+        if rows is not None:
+            self._point_users_at(snapshot)
         self._latest_known = False
         return snapshot
 
     def current_users_location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.users_table}").where("col_name = 'Location'").collect()
-        return rows[0]["data_type"]
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.snapshot_table}").where("col_name = 'Location'").collect()
+        return files.qualified(self.spark, rows[0]["data_type"])
 
     def _point_users_at(self, snapshot: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.users_table} SET LOCATION '{snapshot}'")
-        self.spark.sql(f"REFRESH TABLE {self.users_table}")
+        """Let the view ``users`` read a snapshot with the changes committed on top of it."""
+        sql = self.spark.sql
+        sql(f"ALTER TABLE {self.snapshot_table} SET LOCATION '{snapshot}'")
+        sql(f"REFRESH TABLE {self.snapshot_table}")
+        others = [c for c in USER_COLUMNS if c != "id"]
+        sql(
+            f"""
+            CREATE OR REPLACE VIEW {self.users_table} AS
+            WITH committed AS (
+              SELECT DISTINCT seq, change_set FROM {self.log_table} WHERE snapshot = '{snapshot}' AND change_set IS NOT NULL
+            ), changed AS (
+              SELECT id, max(struct(seq, batch_id, {", ".join(others)})) AS row
+              FROM {self.changes_table} JOIN committed USING (change_set) GROUP BY id
+            )
+            SELECT {", ".join(USER_COLUMNS)} FROM {self.snapshot_table} LEFT ANTI JOIN changed USING (id)
+            UNION ALL
+            SELECT id, {", ".join(f"row.{c}" for c in others)} FROM changed
+            """
+        )

@@ -10,7 +10,7 @@ from recordflow import jobs
 from recordflow.operators.quality import feed_rejects
 from recordflow.plans import loads
 from recordflow.plans.warehouse import Warehouse
-from recordflow.schemas import RAW_PERSON_SCHEMA
+from recordflow.schemas import RAW_PERSON_SCHEMA, USER_COLUMNS
 from recordflow.sources.tables import LandedTables
 
 KEY = "fixture-key"
@@ -89,11 +89,12 @@ def test_append_writes_only_the_new_rows(spark, scratch):
     t, wh = warehouse(spark, scratch, "append")
     source = loads.transformed_batch(t.person_feed, first(t.person_feed), KEY)
     seed_files = set(t.person_store.inputFiles())
+    files = lambda: {f for f in wh.users().inputFiles() if "/load_log/" not in f}
     loads.append_batch(wh, source)
-    before, rows = set(wh.users().inputFiles()), wh.users().count()
+    before, rows = files(), wh.users().count()
     loads.append_batch(wh, source)
-    after = set(wh.users().inputFiles())
-    assert before < after and not seed_files & after
+    after = files()
+    assert before < after and seed_files == set(t.person_store.inputFiles()) and seed_files <= before
     assert spark.read.parquet(*(after - before)).count() == source.count() > 0
     assert wh.users().count() == rows + source.count()
     reopened = Warehouse(spark, wh.root, database="t_append_reopened").create_tables()
@@ -105,3 +106,46 @@ def test_merge_preview_actions(spark):
     rows = preview.collect()
     assert {r.action for r in rows} <= {"insert", "update", "conflict"}
     assert all((r.action == "insert") == (r.matched_rows == 0) for r in rows)
+
+
+def test_a_load_writes_only_inserted_and_changed_rows(spark, scratch):
+    t, wh = warehouse(spark, scratch, "changes")
+    batches = sorted(r[0] for r in t.person_feed.select("batch_id").distinct().collect())[:3]
+    snapshot = set(spark.table(wh.snapshot_table).inputFiles())
+    for batch in batches:
+        before, written = {r["id"]: r for r in wh.users().collect()}, spark.table(wh.changes_table).count()
+        loads.load_batch(wh, t.person_feed, batch, KEY)
+        after = {r["id"]: r for r in wh.users().collect()}
+        changed = [i for i, r in after.items() if before.get(i) != r]
+        source = loads.transformed_batch(t.person_feed, batch, KEY).count()
+        assert spark.table(wh.changes_table).count() - written == len(changed) > 0
+        assert len(changed) < 2 * source and source < len(after) / 4
+    assert snapshot == set(spark.table(wh.snapshot_table).inputFiles())
+
+
+def test_history_compaction_and_unlogged_changes(spark, scratch):
+    t, wh = warehouse(spark, scratch, "history")
+    batches = sorted(r[0] for r in t.person_feed.select("batch_id").distinct().collect())[:9]
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    stood = {}
+    for step in (batches[:4], batches[4:5], batches[5:]):
+        loads.backfill(wh, t.person_feed.where(F.col("batch_id").isin(step)), KEY)
+        stood[step[-1]] = rows(wh.users())
+        if step == batches[4:5]:
+            wh.compact()
+            assert rows(wh.users()) == stood[step[-1]]
+        # A load that stops before its log entry leaves rows that nobody may see.
+        lost = wh.users().limit(5).select(*USER_COLUMNS, F.lit(step[-1]), F.lit("stopped"))
+        lost.write.insertInto(wh.changes_table)
+    reopened = Warehouse(spark, wh.root, database="t_history_reopened").create_tables(t.path("person_store"))
+    assert rows(reopened.users()) == stood[batches[-1]]
+    for batch, want in stood.items():
+        assert rows(reopened.users_as_of(batch)) == want
+    versions = {}
+    for r in reopened.history().collect():
+        versions.setdefault(r["id"], []).append(r)
+    values = lambda r: tuple(r)[1:8]
+    for found in versions.values():
+        found.sort(key=lambda r: r["valid_from"] or "")
+        assert [r["valid_to"] for r in found] == [*[r["valid_from"] for r in found[1:]], None]
+        assert all(values(a) != values(b) for a, b in zip(found, found[1:], strict=False))
