@@ -7,15 +7,16 @@ line and runs up to the next line that begins with '{', or the end of the file.
 A JSON string cannot hold a raw line break, so braces inside values never start
 an object.
 
-Splitting is one regular-expression ``split`` per file and ``posexplode``; the
-objects are then rebalanced across tasks, so one very large file does not
-leave its parsing to a single task. Parsing is ``from_json`` with strict JSON
+Files on disk are read in splits that break between objects. Contents held in a
+table are split by one regular expression and ``posexplode``, and the objects are
+then rebalanced across tasks, so one very large file does not leave its parsing to
+a single task. Parsing is ``from_json`` with strict JSON
 options; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,19 +116,41 @@ def feed_file_unknown_fields(files: DataFrame) -> DataFrame:
 
 
 def read_json_files(spark, folder: str) -> DataFrame:
-    """Landed concatenated-JSON files under ``folder`` (searched recursively) as (path, content).
+    """Objects of the concatenated-JSON files under ``folder`` (searched recursively): (path, object_no, text).
 
-    Each file is read whole; its objects are then split and spread across
-    tasks by ``split_objects``.
+    Records end where a line begins with '{', so a large file is read in as many
+    splits as Spark cuts it into, each by a task of its own. An object's number is
+    its place in its split plus the objects of the splits before, as
+    ``split_objects`` would number it in the whole file.
     """
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    pieces = spark.read.text(folder, lineSep="\n{", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("piece"),
+    )
+    opens = F.col("piece").startswith("{")
+    blocks = pieces.groupBy("path", "block").agg(F.count("*").alias("n"), F.min_by(opens, "read_order").alias("opens"))
+    # What comes before the first '{' of a file is no object.
+    preamble = (F.col("block") == 0) & ~F.col("opens")
+    earlier = Window.partitionBy("path").orderBy("block")
+    starts = blocks.withColumn("objects", F.col("n") - preamble.cast("int")).select(
+        "path", "block", preamble.alias("preamble"), (F.sum("objects").over(earlier) - F.col("objects") - preamble.cast("int")).alias("before")
+    )
+    place = F.row_number().over(Window.partitionBy("path", "block").orderBy("read_order"))
+    first = (F.col("block") == 0) & (F.col("place") == 1)
+    return (
+        pieces.withColumn("place", place)
+        .join(starts, ["path", "block"])
+        .where(~(first & F.col("preamble")))
+        .select(
+            "path",
+            (F.col("before") + F.col("place")).cast("int").alias("object_no"),
+            F.when(first, F.col("piece")).otherwise(F.concat(F.lit("{"), F.col("piece"))).alias("text"),
+        )
     )
 
 
-def parse_json_files(files: DataFrame, batch_id: str) -> DataFrame:
-    """Records of landed files read by ``read_json_files``, stamped with their load batch."""
-    objects = split_objects(files, ["path"])
-    return parse_objects(objects).select("path", "object_no", "parsed", *RAW_FIELDS).withColumn(
-        "batch_id", F.lit(batch_id)
-    )
+def parse_json_files(objects: DataFrame, batch_id: str) -> DataFrame:
+    """Records of the objects read by ``read_json_files``, stamped with their load batch."""
+    return parse_objects(objects).select("path", "object_no", "parsed", *RAW_FIELDS).withColumn("batch_id", F.lit(batch_id))

@@ -1,6 +1,7 @@
 """Concatenated-JSON files: layouts, odd values, and agreement with Python's json on the landed files."""
 
 import json
+import pathlib
 import re
 
 import pytest
@@ -104,3 +105,25 @@ def test_bad_records_and_unknown_fields(spark, folder):
     assert got_bad == bad
     got_fields = {r.field_name: (r.objects, r.files) for r in concat_json.feed_file_unknown_fields(files).collect()}
     assert got_fields == {k: (n, len(fs)) for k, (n, fs) in fields.items()}
+
+
+def test_large_files_are_read_in_splits(spark, scratch):
+    """Any split of a file gives the objects and numbers of the whole file."""
+    objects = [f'{{"email": "e{i}", "sex": "\\u00e9{{"}}' if i % 3 else f'{{\n  "email": "e{i}",\r\n  "address": {{\n  }}\n}}' for i in range(60)]
+    contents = ["\n".join(objects), "\r\n".join(objects) + "\n", "stray\n" + "\n".join(objects[:9]), "\n" + objects[0], "stray {", ""]
+    for i, content in enumerate(contents):
+        (pathlib.Path(scratch) / f"f{i}.json").write_bytes(content.encode())
+    whole = spark.createDataFrame([(f"f{i}.json", c) for i, c in enumerate(contents)], "path string, content string")
+    want = sorted(tuple(r) for r in concat_json.split_objects(whole, ["path"]).collect())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        for size in (37, 64, 301, 1 << 20):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            read = concat_json.read_json_files(spark, scratch)
+            assert sorted((r["path"].split("/")[-1], r["object_no"], r["text"]) for r in read.collect()) == want
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        assert spark.read.text(scratch, lineSep="\n{").rdd.getNumPartitions() > 10
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
