@@ -1,4 +1,4 @@
-"""Quality rules of the person feed, as boolean Column expressions.
+"""Quality rules, given as data: a column path, a kind of check and perhaps a pattern.
 
 Every rule evaluates to true or false, never NULL, so that each row is
 either valid or rejected. NULL fails a mandatory rule and passes every
@@ -7,10 +7,14 @@ format rule; the empty string passes the mandatory rules.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordflow.functions.text import strict_date
 
 # Formats the feed must follow (Java regular expressions, matched anywhere in
 # the value unless anchored with \A and \z):
@@ -28,37 +32,82 @@ _LABEL = r"[A-Za-z0-9_]([A-Za-z0-9_-]*[A-Za-z0-9_])?"
 # of address exhausts the matcher's stack.
 EMAIL_PATTERN = rf"\A{_ATOM}(\.{_ATOM})*+@({_LABEL}\.)++{_LABEL}\z"
 
-# Rule names in reporting order: four mandatory rules, then three format rules.
-MANDATORY_RULES = ["given_missing", "family_missing", "sex_missing", "dob_missing"]
-FORMAT_RULES = ["dob_format", "postcode_format", "email_format"]
-RULES = MANDATORY_RULES + FORMAT_RULES
 
 
-def _breaks_format(value: Column, pattern: str) -> Column:
-    return value.isNotNull() & ~value.rlike(pattern)
+class UnknownColumn(ValueError):
+    """A rule names a column that the rows do not have."""
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A check of one column, which may be nested (``address.postcode``).
+
+    ``present``: the value is not NULL. ``contains``: the pattern occurs in it.
+    ``whole``: the pattern is all of it. ``date``: it is a yyyy-MM-dd date that exists. All but the
+    first let NULL pass.
+    """
+
+    name: str
+    column: str
+    check: str
+    pattern: str | None = None
+
+    def broken(self) -> Column:
+        value = F.col(self.column)
+        if self.check == "present":
+            return value.isNull()
+        passes = {
+            "contains": lambda: value.rlike(self.pattern),
+            "whole": lambda: value.rlike(rf"\A(?:{self.pattern})\z"),
+            "date": lambda: strict_date(value).isNotNull(),
+        }[self.check]
+        return value.isNotNull() & ~passes()
 
 
-def rule_columns() -> dict[str, Column]:
-    """One boolean Column per rule over the raw person fields."""
-    return {
-        "given_missing": F.col("givenName").isNull(),
-        "family_missing": F.col("familyName").isNull(),
-        "sex_missing": F.col("sex").isNull(),
-        "dob_missing": F.col("dateOfBirth").isNull(),
-        "dob_format": _breaks_format(F.col("dateOfBirth"), DATE_PATTERN),
-        "postcode_format": _breaks_format(F.col("address.postcode"), POSTCODE_PATTERN),
-        "email_format": _breaks_format(F.col("email"), EMAIL_PATTERN),
-    }
+def require_columns(schema: T.StructType, rules: list[Rule]) -> None:
+    """Raise ``UnknownColumn`` unless every rule's column exists."""
+    for rule in rules:
+        kind = schema
+        for part in rule.column.split("."):
+            if not isinstance(kind, T.StructType) or part not in kind.names:
+                raise UnknownColumn(f"rule {rule.name}: no column {rule.column}")
+            kind = kind[part].dataType
+
+
+# The rules of the feed in reporting order: four mandatory ones, then three formats.
+FEED_RULES = [
+    Rule("given_missing", "givenName", "present"),
+    Rule("family_missing", "familyName", "present"),
+    Rule("sex_missing", "sex", "present"),
+    Rule("dob_missing", "dateOfBirth", "present"),
+    Rule("dob_format", "dateOfBirth", "contains", DATE_PATTERN),
+    Rule("postcode_format", "address.postcode", "contains", POSTCODE_PATTERN),
+    Rule("email_format", "email", "contains", EMAIL_PATTERN),
+]
+MANDATORY_RULES = [r.name for r in FEED_RULES if r.check == "present"]
+FORMAT_RULES = [r.name for r in FEED_RULES if r.check != "present"]
+RULES = [r.name for r in FEED_RULES]
+
+# Stricter rules under consideration: a postcode is needed, and dates and postcodes hold nothing else.
+STRICTER_RULES = [
+    Rule("postcode_missing", "address.postcode", "present"),
+    Rule("dob_strict", "dateOfBirth", "date"),
+    Rule("postcode_strict", "address.postcode", "whole", POSTCODE_PATTERN),
+]
+
+
+def rule_columns(rules: list[Rule] = FEED_RULES) -> dict[str, Column]:
+    """One boolean Column per rule."""
+    return {rule.name: rule.broken() for rule in rules}
 
 
 def any_of(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, columns)
 
 
-def failed_rules() -> Column:
+def failed_rules(rules: list[Rule] = FEED_RULES) -> Column:
     """Names of the rules a row breaks, in rule order; empty for a valid row."""
-    rules = rule_columns()
-    return F.array_compact(F.array(*[F.when(rules[name], F.lit(name)) for name in RULES]))
+    return F.array_compact(F.array(*[F.when(rule.broken(), F.lit(rule.name)) for rule in rules]))
 
 
 def breaks_mandatory() -> Column:

@@ -56,3 +56,9 @@ def ascii_lower(value: Column) -> Column:
     """Lower-case ASCII letters only; other characters are left as they are."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.translate(value, upper, upper.lower())
+
+
+def ascii_upper(value: Column) -> Column:
+    """Upper-case ASCII letters only; other characters are left as they are."""
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(value, lower, lower.upper())

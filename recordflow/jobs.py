@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pyspark.errors import StreamingQueryException
 
-from recordflow.operators import clusters, collisions, matching, quality, reports, sketches, store_checks
+from recordflow.operators import clusters, collisions, matching, quality, release, reports, sketches, store_checks
 from recordflow.operators.merge import merge_preview as preview_merge
 from recordflow.operators.transform import flatten_people, pseudonymize_people as pseudonymize_valid
 from recordflow.operators.transform import transform_postcodes
@@ -82,6 +82,17 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
+def recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows that pass once their layout is repaired; the others go to a new quarantine."""
+    rejects = quality.feed_rejects(LandedTables(spark, data_dir).person_feed)
+    return loads.recover_rejects(new_warehouse(spark, "recover_rejects"), rejects)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per batch that each stricter rule under consideration would newly reject."""
+    return quality.rule_change_impact(LandedTables(spark, data_dir).person_feed, rules.FEED_RULES, rules.STRICTER_RULES)
+
+
 def valid_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.valid_feed_rows(LandedTables(spark, data_dir).person_feed)
 
@@ -179,6 +190,11 @@ def store_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_checks.store_key_duplicates(LandedTables(spark, data_dir).person_store)
 
 
+def shareable_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored users for outside analysis, with areas coarse enough that nobody stands out."""
+    return release.shareable_users(LandedTables(spark, data_dir).person_store)
+
+
 def _batch_source(spark: SparkSession, t: LandedTables) -> DataFrame:
     feed = t.person_feed
     return loads.transformed_batch(feed, first_batch(feed), session_secret(spark))
@@ -268,6 +284,17 @@ def users_by_authority_after_backfill(spark: SparkSession, data_dir: str) -> Dat
     return reports.users_by(wh.users(), wh.postcodes(), "lacode")
 
 
+def users_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every version of each stored user while the whole feed is loaded."""
+    return _backfilled(spark, LandedTables(spark, data_dir), "users_history", folder).history()
+
+
+def authority_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored people changed postcode between and within local authorities during the loads."""
+    wh = _backfilled(spark, LandedTables(spark, data_dir), "authority_moves")
+    return reports.authority_moves(wh.history(), wh.postcodes())
+
+
 def rebuild_users_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     wh = new_warehouse(spark, "rebuild_users_from_feed").create_tables()
@@ -379,6 +406,12 @@ def stream_quality_by_hour(spark: SparkSession, data_dir: str, folder: str | Non
     return feed_streams.quality_by_hour(stream, _stream_folders(spark, "stream_quality_by_hour", folder))
 
 
+def stream_quality_by_hour_watermarked(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly quality counts of a stream that keeps running counts for recent hours only."""
+    stream = _stream_of(spark, data_dir, "person_feed")
+    return feed_streams.quality_by_hour_bounded(stream, _stream_folders(spark, "stream_quality_by_hour_watermarked", folder))
+
+
 def stream_people_by_country(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     stream = _stream_of(spark, data_dir, "person_feed")
     postcodes = _postcodes(LandedTables(spark, data_dir))

@@ -233,15 +233,44 @@ FROM (""" + VALID_FEED_ROWS_SQL + r""") GROUP BY batch_id
 
 
 def rows_breaking(feed: DataFrame, names: list[str]) -> DataFrame:
-    """Feed rows breaking any of the named rules, with those of the named rules they break."""
-    picked = F.array(*[F.lit(n) for n in names])
+    """Feed rows breaking any of the named rules, with those of the named rules they break; no other rule is evaluated."""
+    picked = [rule for rule in rules.FEED_RULES if rule.name in names]
+    rules.require_columns(feed.schema, picked)
+    broken = feed.select("batch_id", "source_file", "record_no", rules.failed_rules(picked).alias(FAILED))
+    return broken.where(F.size(FAILED) > 0)
+
+
+def rule_change_impact(feed: DataFrame, current: list[rules.Rule], proposed: list[rules.Rule]) -> DataFrame:
+    """Rows per batch that pass the current rules and that each proposed rule would reject.
+
+    ``only_this_rule`` counts those that no other proposed rule rejects. A rule on a
+    column that the feed lacks raises ``UnknownColumn``.
+    """
+    rules.require_columns(feed.schema, current + proposed)
+    accepted = feed.where(~rules.any_of([rule.broken() for rule in current]))
+    broken = accepted.select("batch_id", rules.failed_rules(proposed).alias(FAILED))
     return (
-        flag_rules(feed)
-        .select("batch_id", "source_file", "record_no", F.array_intersect(F.col(FAILED), picked).alias(FAILED))
-        .where(F.size(FAILED) > 0)
+        broken.select("batch_id", F.explode(FAILED).alias("rule"), (F.size(FAILED) == 1).alias("alone"))
+        .groupBy("batch_id", "rule")
+        .agg(F.count("*").alias("newly_rejected"), F.count(F.when(F.col("alone"), 1)).alias("only_this_rule"))
     )
 
 
+RULE_CHANGE_IMPACT_SQL = FLAGGED_FEED_SQL + r"""
+, judged AS (
+  SELECT batch_id, list_filter([
+    CASE WHEN address.postcode IS NULL THEN 'postcode_missing' END,
+    CASE WHEN NOT regexp_full_match(dateOfBirth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_strptime(dateOfBirth, '%Y-%m-%d') IS NULL
+      THEN 'dob_strict' END,
+    CASE WHEN NOT regexp_full_match(address.postcode, '[A-Z]{1,2}[0-9]{1,2}[A-Z]?[ \t\n\x0B\f\r]?[0-9][A-Z]{2}') THEN 'postcode_strict' END
+  ], lambda x: x IS NOT NULL) AS broken
+  FROM flagged WHERE NOT rejected
+)
+SELECT batch_id, rule, count(*) AS newly_rejected, count(*) FILTER (WHERE len(broken) = 1) AS only_this_rule
+FROM (SELECT batch_id, broken, unnest(broken) AS rule FROM judged) GROUP BY batch_id, rule
+"""
+
+
 def distinct_raw_rows(feed: DataFrame) -> DataFrame:
     """Exact duplicates removed over batch and all raw fields, the address struct included."""
     return feed.select("batch_id", *RAW_FIELDS).dropDuplicates()

@@ -188,3 +188,29 @@ FROM people JOIN p ON replace(people.address.postcode, ' ', '') = p.postcode GRO
 
 FEED_PEOPLE_BY_AUTHORITY_SQL = _feed_people_by_sql("lacode")
 FEED_PEOPLE_BY_COUNTRY_SQL = _feed_people_by_sql("country")
+
+
+def authority_moves(history: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Changes of postcode between successive versions of a person, by local authority before and after.
+
+    A postcode's authority is the one that all its listings with an authority name;
+    otherwise, and for a missing or unknown postcode, it is NULL.
+    """
+    known = (
+        postcodes.where("postcode is not null and lacode is not null")
+        .groupBy("postcode")
+        .agg(F.min("lacode").alias("lacode"), F.max("lacode").alias("other"))
+        .where("lacode = other")
+    )
+    before = history.where("valid_to is not null").select("id", F.col("valid_to").alias("moved_in"), F.col("address_postcode").alias("from_postcode"))
+    after = history.select("id", F.col("valid_from").alias("moved_in"), F.col("address_postcode").alias("to_postcode"))
+    moves = (
+        before.join(after, ["id", "moved_in"])
+        .where(~F.col("from_postcode").eqNullSafe(F.col("to_postcode")))
+        .groupBy("from_postcode", "to_postcode")
+        .agg(F.count("*").alias("moves"))
+    )
+    for side in ("from", "to"):
+        named = known.select(F.col("postcode").alias(f"{side}_postcode"), F.col("lacode").alias(f"{side}_lacode"))
+        moves = moves.join(named, f"{side}_postcode", "left")
+    return moves.groupBy("from_lacode", "to_lacode").agg(F.sum("moves").alias("moves"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.merge import MergeConflict, new_id, plan_surname_merge, plan_upsert
 from recordflow.operators.quality import flag_rules, quality_metrics, rejected_rows, valid_rows
+from recordflow.operators.repair import repair_layout
 from recordflow.operators.transform import pseudonymize_people, transform_postcodes
 from recordflow.plans import files
 from recordflow.plans.warehouse import Warehouse
@@ -228,6 +229,19 @@ def rebuild(
     return backfill(wh, feed, secret, batches_per_commit)
 
 
+def recover_rejects(wh: Warehouse, rejects: DataFrame) -> DataFrame:
+    """Repair quarantined rows and return those that now pass, repeats kept.
+
+    Rows that still fail are written, as they came, to a quarantine output per batch.
+    """
+    original = rejects.select("batch_id", F.struct(*RAW_FIELDS).alias("raw"), *RAW_FIELDS)
+    judged = flag_rules(repair_layout(original)).persist(StorageLevel.MEMORY_AND_DISK)
+    failing = judged.where("rejected").select("batch_id", "raw.*")
+    # The batches with rejects: a bounded list of work units.
+    write_quarantine(wh, failing, sorted(r["batch_id"] for r in failing.select("batch_id").distinct().collect()))
+    return judged.where("not rejected").select("batch_id", *RAW_FIELDS)
+
+
 def load_postcodes(wh: Warehouse, lookup: DataFrame) -> None:
     """Replace every row of the postcode table with the transformed lookup."""
     wh.replace_postcodes(transform_postcodes(lookup))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.quality import flag_rules
 from recordflow.operators.reports import count_by
-from recordflow.plans import loads
+from recordflow.plans import files, loads
 from recordflow.plans.warehouse import Warehouse
 from recordflow.schemas import RAW_FIELDS
 from recordflow.sources.concat_json import parse_feed_files
@@ -121,6 +121,50 @@ def quality_by_hour(stream: DataFrame, folders: StreamFolders, trigger: dict | N
     return stream.sparkSession.read.parquet(folders.output(name))
 
 
+LATENESS = "72 hours"
+
+
+def quality_by_hour_bounded(stream: DataFrame, folders: StreamFolders, trigger: dict | None = None) -> DataFrame:
+    """Counts of ``quality_by_hour`` with running counts only for recent hours; later rows still count.
+
+    Hours within ``LATENESS`` of the newest row are open: their running counts are
+    carried from one trigger to the next. An hour that falls out of the bound is
+    added to the stored results, and so are rows that come for it afterwards. Both
+    are written under the trigger's number, so a trigger that is repeated after a
+    stop replaces what it wrote. ``late_rows`` were created longer than ``LATENESS`` before
+    the time that their batch is named after.
+    """
+    spark, root = stream.sparkSession, folders.output("quality_by_hour_bounded")
+    counts = ["rows", "rejected_rows", "late_rows"]
+    schema = "window_start timestamp, rows bigint, rejected_rows bigint, late_rows bigint"
+    total = lambda df: df.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in counts])
+    batch_time = F.try_to_timestamp(F.concat("batch_id", F.lit(" +0000")), F.lit("yyyyMMdd_HHmmss XX"))
+    late = F.coalesce(F.col("created_at") < batch_time - F.expr(f"INTERVAL {LATENESS}"), F.lit(False))
+
+    def add(rows: DataFrame, epoch: int) -> None:
+        arrived = (
+            flag_rules(rows)
+            .where(F.col("created_at").isNotNull())
+            .groupBy(F.window("created_at", "1 hour")["start"].alias("window_start"))
+            .agg(F.count("*").alias("rows"), F.count(F.when(F.col("rejected"), 1)).alias("rejected_rows"), F.count(F.when(late, 1)).alias("late_rows"))
+        )
+        if epoch:
+            arrived = arrived.unionByName(spark.read.schema(schema).parquet(f"{root}/open/epoch={epoch - 1}"))
+        hours = total(arrived).persist()
+        newest = hours.agg(F.max("window_start")).first()[0]
+        is_open = F.col("window_start") >= F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
+        hours.where(~is_open).write.mode("overwrite").parquet(f"{root}/closed/epoch={epoch}")
+        hours.where(is_open).write.mode("overwrite").parquet(f"{root}/open/epoch={epoch}")
+        hours.unpersist()
+
+    _run(stream.writeStream.foreachBatch(add).option("checkpointLocation", folders.checkpoint("quality_by_hour_bounded")), trigger)
+    last = max(map(int, files.partition_dirs(spark, f"{root}/open", "epoch")), default=None)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    closed = [f"{root}/closed/epoch={epoch}" for epoch in range(last + 1)]
+    return total(spark.read.schema(schema).parquet(*closed, f"{root}/open/epoch={last}"))
+
+
 def people_by_country(
     stream: DataFrame, postcodes: DataFrame, folders: StreamFolders, trigger: dict | None = None
 ) -> DataFrame:

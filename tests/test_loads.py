@@ -1,6 +1,7 @@
 """Load steps: quarantine output, empty batches, reruns, appends and surname merges."""
 
 import os
+from collections import Counter
 
 import pytest
 from conftest import data_dir
@@ -149,3 +150,30 @@ def test_history_compaction_and_unlogged_changes(spark, scratch):
         found.sort(key=lambda r: r["valid_from"] or "")
         assert [r["valid_to"] for r in found] == [*[r["valid_from"] for r in found[1:]], None]
         assert all(values(a) != values(b) for a, b in zip(found, found[1:], strict=False))
+
+
+def test_moves_are_the_postcode_changes_of_the_history(spark):
+    folder = data_dir("sf0.001")
+    versions = {}
+    for r in jobs.users_history(spark, folder).collect():
+        versions.setdefault(r["id"], {})[r["valid_from"] or ""] = r["address_postcode"]
+    lacodes = {}
+    for r in jobs.load_postcodes(spark, folder).collect():
+        if r["postcode"] and r["lacode"]:
+            lacodes.setdefault(r["postcode"], set()).add(r["lacode"])
+    authority = {p: min(found) for p, found in lacodes.items() if len(found) == 1}
+    want = Counter()
+    for held in versions.values():
+        postcodes = [held[batch] for batch in sorted(held)]
+        want.update((authority.get(a), authority.get(b)) for a, b in zip(postcodes, postcodes[1:], strict=False) if a != b)
+    got = {(r["from_lacode"], r["to_lacode"]): r["moves"] for r in jobs.authority_moves(spark, folder).collect()}
+    assert got == want and len(got) > 1
+
+
+def test_recovered_and_still_rejected_rows_are_all_rejects(spark, scratch):
+    t, wh = warehouse(spark, scratch, "recover")
+    rejects = feed_rejects(t.person_feed)
+    recovered = loads.recover_rejects(wh, rejects)
+    still = spark.read.schema(RAW_PERSON_SCHEMA).json(f"{wh.quarantine_root()}/Fail_Record_*")
+    assert recovered.count() + still.count() == rejects.count() and recovered.count() > 0
+    assert still.exceptAll(rejects.drop("batch_id")).count() == 0

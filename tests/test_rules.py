@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import rules
 from recordflow.functions.text import country_name, strict_date, strict_int, strip_spaces
+from recordflow.operators import quality
 
 # Made-up values for the test, each an edge of one format rule.
 CASES = {
@@ -67,3 +68,16 @@ def test_column_functions(spark):
     assert rows[0][0] == "AB12CD\t" and rows[0][1] is None and rows[0][2] == 12 and rows[0][3] == "England"
     assert str(rows[1][1]) == "1990-02-28" and rows[1][2] is None and rows[1][3] is None
     assert rows[2][0] is None and rows[2][1] is None and rows[2][2] == 7
+
+
+def test_rules_on_unknown_columns_are_refused(spark):
+    feed = spark.createDataFrame([], "batch_id string, givenName string, address struct<street:string>")
+    for column in ("surname", "address.postcode", "givenName.first"):
+        with pytest.raises(rules.UnknownColumn):
+            quality.rule_change_impact(feed, [rules.Rule("given", "givenName", "present")], [rules.Rule("new", column, "present")])
+
+
+def test_a_single_check_evaluates_its_own_rule_only(spark):
+    """The feed has no other column, so any further rule would fail."""
+    feed = spark.createDataFrame([("b", "f", 1, "x@y"), ("b", "f", 2, "x@y.org")], "batch_id string, source_file string, record_no int, email string")
+    assert [tuple(r) for r in quality.rows_breaking(feed, ["email_format"]).collect()] == [("b", "f", 1, ["email_format"])]

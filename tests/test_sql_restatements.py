@@ -5,7 +5,7 @@ from conftest import data_dir
 from helpers import assert_same_rows
 
 from recordflow import jobs
-from recordflow.operators import quality, reports, store_checks, transform
+from recordflow.operators import quality, release, repair, reports, store_checks, transform
 
 CASES = {
     "feed_rule_failures": quality.RULE_FAILURES_SQL,
@@ -30,6 +30,9 @@ CASES = {
     "table_row_counts": reports.TABLE_ROW_COUNTS_SQL,
     "store_integrity_check": store_checks.STORE_INTEGRITY_CHECK_SQL,
     "store_key_duplicates": store_checks.STORE_KEY_DUPLICATES_SQL,
+    "rule_change_impact": quality.RULE_CHANGE_IMPACT_SQL,
+    "recover_rejects": repair.recovered_sql(quality.FEED_REJECTS_SQL, quality.FLAGGED_FEED_SQL),
+    "shareable_users": release.SHAREABLE_USERS_SQL,
 }
 
 

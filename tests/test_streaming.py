@@ -129,3 +129,21 @@ def test_jobs_resume_in_a_named_folder(spark, scratch):
     for _ in range(2):
         hours = jobs.stream_quality_by_hour(spark, data_dir(FOLDER), folder=f"{scratch}/hours")
         assert hours.agg(F.sum("rows")).first()[0] == LandedTables(spark, data_dir(FOLDER)).person_feed.where("created_at is not null").count()
+
+
+def test_bounded_hours_match_batch_with_restart(spark, scratch, shuffled_feed):
+    landing, order = shuffled_feed
+    folders = S.StreamFolders(f"{scratch}/streams")
+    for first, last in ((0, 2), (2, 5)):
+        land(landing, "person_feed", 5, order, first, last)
+        hours = S.quality_by_hour_bounded(stream(spark, landing), folders)
+    late = "created_at < to_timestamp(batch_id, 'yyyyMMdd_HHmmss') - interval 72 hours"
+    want = (
+        quality.flag_rules(LandedTables(spark, data_dir(FOLDER)).person_feed)
+        .groupBy(F.date_trunc("hour", "created_at").alias("window_start"))
+        .agg(F.count("*"), F.count_if("rejected"), F.expr(f"count_if({late})"))
+    )
+    same(hours, want)
+    assert hours.agg(F.sum("late_rows")).first()[0] > 0
+    carried = spark.read.parquet(f"{folders.output('quality_by_hour_bounded')}/open/epoch=4")
+    assert 0 < carried.count() <= 73 < hours.count()
