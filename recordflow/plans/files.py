@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``staged``, for a large table that only the steps of a ``with`` block read; then it is removed."""
+    spark, path = df.sparkSession, f"{shared_folder(df.sparkSession)}/held/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own(spark, path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that two spellings of one place compare equal."""
     fs, p = _fs(spark, path)
