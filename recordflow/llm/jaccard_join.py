@@ -33,7 +33,7 @@ from recordflow.llm.settrie import SetTrie
 from recordflow.llm.sieve import Sieve
 from recordflow.llm.textwords import NOT_SPACE, mix, runs, word_groups
 from recordflow.operators.clusters import connected_components
-from recordflow.plans.files import staged
+from recordflow.plans.files import held, staged
 
 BLOCK_MEMBERS = 1_000_000  # shingles of the sets that one block of a large group holds
 
@@ -83,10 +83,12 @@ class Segments:
                 found.append(mix(np.add.reduceat(mix(members + np.uint64(1)), begin) + segment[begin] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c)))
                 # Linked sets have at least ``alike`` segments in common. The last of those, in
                 # any order, is kept if each set leaves out fewer segments from the front of it.
-                alike, empty = n - int(self.differ[c]), n - len(begin)
+                partner = min(int(self.lower[c + 1]) - 1, size * self.bottom // self.top)  # its largest size
+                differ = (size + partner) * (self.bottom - self.top) // (self.bottom + self.top)
+                alike, empty = n - differ, n - len(begin)
                 if empty < alike:
-                    held = np.diff(begin, append=size)
-                    found[-1] = found[-1][np.lexsort((found[-1], held))[alike - 1 - empty :]]
+                    sizes = np.diff(begin, append=size)
+                    found[-1] = found[-1][np.lexsort((found[-1], sizes))[alike - 1 - empty :]]
                 else:
                     # Too many empty segments: linked sets also share one of their first members.
                     prefix = size - -(-size * self.top // self.bottom) + 1
@@ -126,9 +128,9 @@ def _sets(docs: DataFrame, width: int, numerator: int, denominator: int) -> Data
     return docs.mapInArrow(shingle, f"doc_id {kind}, row_key bigint, n_shingles bigint, digest bigint, keys array<bigint>")
 
 
-def _holders(classes: DataFrame, shared: DataFrame) -> DataFrame:
-    """The sets that hold each shared key."""
-    known = classes.sparkSession.sparkContext.broadcast(Sieve(shared, "key"))
+def _holders(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """The distinct sets that hold each shared key."""
+    known = sets.sparkSession.sparkContext.broadcast(Sieve(shared, "key"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +139,8 @@ def _holders(classes: DataFrame, shared: DataFrame) -> DataFrame:
             passed = known.value.passes(keys)
             yield pa.RecordBatch.from_arrays([pa.array(digests[passed]), pa.array(keys[passed])], ["digest", "key"])
 
-    return classes.select("digest", "keys").mapInArrow(pick, "digest bigint, key bigint").join(shared, "key")
+    rows = sets.where("digest is not null").select("digest", "keys")
+    return rows.mapInArrow(pick, "digest bigint, key bigint").distinct().join(shared, "key")
 
 
 def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -198,16 +201,17 @@ def near_duplicates(
     smallest id of their group, or null. Other columns are ignored.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
-    sets = staged(_sets(source, width, numerator, denominator), "shingle-sets")
+    with held(_sets(source, width, numerator, denominator), "shingle-sets") as keyed:
+        sets = staged(keyed.drop("keys"), "set-digests")
+        keys = keyed.select("digest", F.explode("keys").alias("key"))
+        shared = keys.groupBy("key").agg(F.min("digest").alias("place"), F.max("digest").alias("last")).where("place != last")
+        holders = staged(_holders(keyed, staged(shared.drop("last"), "shared-keys")), "key-holders")
     classes = staged(
         sets.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")),
+        .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")),
         "distinct-sets",
     )
-    keys = classes.select("digest", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("digest").alias("place"), F.max("digest").alias("last")).where("place != last").drop("last")
-    holders = staged(_holders(classes, staged(shared, "shared-keys")), "key-holders")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("digest")

@@ -77,14 +77,15 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
 
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(1)
-    segments = Segments(85, 100, 5000)
-    for _ in range(4000):
-        n = int(rng.integers(7, 400))
+    both = [(85, Segments(85, 100, 5000)), (80, Segments(80, 100, 5000))]
+    for i in range(8000):
+        numerator, segments = both[i % 2]
+        n = int(rng.integers(2, 400))
         a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64) * np.uint64(2))
-        away = int(rng.integers(0, n * 15 // 100 + 1))
-        b = np.unique(np.concatenate([a[rng.permutation(len(a))[away:]], rng.integers(0, 2**63, int(rng.integers(0, 3))).astype(np.uint64)]))
+        away = int(rng.integers(0, n * (100 - numerator) // 100 + 1))
+        b = np.unique(np.concatenate([a[rng.permutation(len(a))[away:]], rng.integers(0, 2**63, int(rng.integers(0, 3 + n // 9))).astype(np.uint64)]))
         shared = len(np.intersect1d(a, b))
-        if 100 * shared >= 85 * (len(a) + len(b) - shared):
+        if 100 * shared >= numerator * (len(a) + len(b) - shared) and not len(a) == len(b) == shared:
             assert len(np.intersect1d(segments.keys(a), segments.keys(b)))
 
 
