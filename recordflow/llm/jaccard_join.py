@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.settrie import SetTrie
 from recordflow.llm.sieve import Sieve
-from recordflow.llm.textwords import NOT_SPACE, mix, runs, word_groups
+from recordflow.llm.textwords import NOT_SPACE, mix, runs, small_batches, word_groups
 from recordflow.operators.clusters import connected_components
 from recordflow.plans.files import held, staged
 
@@ -102,7 +102,7 @@ def _sets(docs: DataFrame, width: int, numerator: int, denominator: int) -> Data
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = Segments(numerator, denominator, 1024)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
             keys, counts = [], np.zeros(batch.num_rows + 1, np.int64)
             for i, members in _shingle_sets(batch.column(2), width):
@@ -133,7 +133,7 @@ def _holders(sets: DataFrame, shared: DataFrame) -> DataFrame:
     known = sets.sparkSession.sparkContext.broadcast(Sieve(shared, "key"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             digests = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
             keys = batch.column(1).flatten().to_numpy()
             passed = known.value.passes(keys)
@@ -148,7 +148,7 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(Sieve(wanted, "row_key"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(known.value.passes(batch.column(0).to_numpy(zero_copy_only=False))))
             found = list(_shingle_sets(batch.column(1), width))
             yield pa.RecordBatch.from_arrays(
