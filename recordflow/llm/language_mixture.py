@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.textwords import unused_name
+from recordflow.llm.textwords import small_batches, unused_name
 
 SLOTS = 1 << 15
 #: Log-likelihood that another language has to gain, for each doubling of the text.
@@ -126,7 +126,7 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text")
     known = docs.sparkSession.sparkContext.broadcast(np.array([model[n] for n in names]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for body in batch.column(batch.num_columns - 1):
                 body = body.as_py()

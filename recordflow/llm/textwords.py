@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-GROUP_BYTES = 1 << 22  # texts are worked on in groups of about this size, or one text if it is longer
+GROUP_BYTES = 1 << 20  # texts are worked on in groups of about this size, or one text if it is longer
 PIECE_BYTES = 1 << 18  # bytes hashed at a time, so that the working arrays stay in the processor's cache
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -83,10 +83,14 @@ class WordGroup:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that little is held for each of them at once."""
+    """The same rows in smaller batches, so that little is held for each of them at once.
+
+    Workers outlive their tasks, so what the batches took is given back at the end.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
