@@ -33,18 +33,30 @@ SECRET_CONF = "spark.recordflow.pseudonymKey"
 # set spark.recordflow.pseudonymKey instead.
 DEVELOPMENT_SECRET = "fixture-key"
 
+# The key that a re-keyed table moves to, and its development value.
+NEXT_SECRET_CONF = "spark.recordflow.nextPseudonymKey"
+NEXT_DEVELOPMENT_SECRET = "next-key"
+
 DATE_DOMAIN = 65536
 DATE_ORIGIN = "1900-01-01"
 _HEX = "0123456789abcdef"
 _LETTERS = "abcdefghijklmnop"
 
 
-def session_secret(spark: SparkSession) -> str:
-    secret = spark.conf.get(SECRET_CONF, None)
+def _secret(spark: SparkSession, setting: str, development: str) -> str:
+    secret = spark.conf.get(setting, None)
     if secret:
         return secret
-    log.warning("%s is unset; using the development key", SECRET_CONF)
-    return DEVELOPMENT_SECRET
+    log.warning("%s is unset; using the development key", setting)
+    return development
+
+
+def session_secret(spark: SparkSession) -> str:
+    return _secret(spark, SECRET_CONF, DEVELOPMENT_SECRET)
+
+
+def next_secret(spark: SparkSession) -> str:
+    return _secret(spark, NEXT_SECRET_CONF, NEXT_DEVELOPMENT_SECRET)
 
 
 def _pads(secret: str) -> tuple[bytes, bytes]:

@@ -34,7 +34,7 @@ from recordflow.sources import concat_json
 from recordflow.sources.tables import LandedTables
 from recordflow.streaming import feed_streams
 from recordflow.functions import pseudonyms, rules, text
-from recordflow.functions.pseudonyms import session_secret
+from recordflow.functions.pseudonyms import next_secret, session_secret
 from recordflow.operators.merge import new_id
 from recordflow.schemas import USER_COLUMNS
 
@@ -302,6 +302,13 @@ def rebuild_users_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.users()
 
 
+def rekey_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored users moved from the session's pseudonym key to the next one, ids kept."""
+    t = LandedTables(spark, data_dir)
+    wh = _seeded(spark, t, "rekey_users")
+    return loads.rekey_users(wh, t.person_feed, session_secret(spark), next_secret(spark))
+
+
 def merge_by_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     wh = _seeded(spark, t, "merge_by_surname")
@@ -380,6 +387,14 @@ def resolve_people_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.resolve_people(t.person_feed, t.match_labels, valid)
 
 
+def resolve_people_learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the learned resolution, apart for the labelled pairs it never learned from."""
+    t = LandedTables(spark, data_dir)
+    return matching.resolution_quality(
+        resolve_people_learned(spark, data_dir), person_clusters(spark, data_dir), t.match_labels
+    )
+
+
 # Streams -----------------------------------------------------------------------
 
 

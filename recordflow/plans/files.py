@@ -95,6 +95,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> dict[str, str]:
+    """The folders directly under a path whose names start with a prefix, by name."""
+    fs, p = _fs(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    named = {s.getPath().getName(): s.getPath().toString() for s in found if s.isDirectory()}
+    return {name: folder for name, folder in named.items() if name.startswith(prefix)}
+
+
 def partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str, str]:
     """Map each value of a Hive-style partition folder ``column=value`` to its path."""
     fs, p = _fs(spark, path)

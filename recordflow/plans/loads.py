@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.merge import MergeConflict, new_id, plan_surname_merge, plan_upsert
+from recordflow.operators.privacy import names_request, rekey, requested_people, rows_per_key, without_people
 from recordflow.operators.quality import flag_rules, quality_metrics, rejected_rows, valid_rows
 from recordflow.operators.repair import repair_layout
 from recordflow.operators.transform import pseudonymize_people, transform_postcodes
 from recordflow.plans import files
 from recordflow.plans.warehouse import Warehouse
-from recordflow.schemas import RAW_FIELDS, USER_COLUMNS
+from recordflow.schemas import MATCH_KEY, RAW_FIELDS, RAW_PERSON_SCHEMA, USER_COLUMNS
 from recordflow.sources.concat_json import parse_json_files, read_json_files
 from recordflow.sources.delimited import read_lookup_csv
 
@@ -41,6 +42,19 @@ class QuarantineExists(FileExistsError):
     """The quarantine output of a batch already exists."""
 
 
+@dataclass
+class Erasure:
+    """What an erasure did.
+
+    ``requests`` has each distinct request with ``erased_rows``, 0 included.
+    ``superseded`` lists quarantine folders of earlier runs that still name erased
+    people: they were set aside for their owner to delete.
+    """
+
+    requests: DataFrame
+    superseded: list[str]
+
+
 @dataclass
 class LoadReport:
     """What a load committed: batch ids in order, per-batch counts, first failed batch."""
@@ -85,6 +99,7 @@ def write_quarantine(
             files.rename(spark, target[batch_id], f"{root}/_unfinished/{token}/{batch_id}")
         files.mark_complete(spark, path)
         files.rename(spark, path, target[batch_id])
+        wh.own_quarantine.add(target[batch_id])
     files.remove_own(spark, staging)
 
 
@@ -242,6 +257,70 @@ def recover_rejects(wh: Warehouse, rejects: DataFrame) -> DataFrame:
     return judged.where("not rejected").select("batch_id", *RAW_FIELDS)
 
 
+def erase_from_quarantine(wh: Warehouse, requests: DataFrame) -> list[str]:
+    """Write the quarantine outputs that name a requested person anew, without them.
+
+    The outputs replaced are removed if ``wh`` wrote them itself, and otherwise set
+    aside; the folders set aside are returned.
+    """
+    spark, root = wh.spark, wh.quarantine_root()
+    outputs = files.subfolders(spark, root, "Fail_Record_")
+    if not outputs:
+        return []
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    output = F.element_at(F.split(path, "/"), -2).alias("output")
+    rows = spark.read.schema(RAW_PERSON_SCHEMA).json(list(outputs.values())).select(output, *RAW_FIELDS)
+    # One output for each load: a bounded list of work units.
+    named = sorted(r["output"] for r in names_request(rows, requests, "left_semi").select("output").distinct().collect())
+    if not named:
+        return []
+    token = uuid.uuid4().hex
+    staging = f"{root}/_staging/{token}"
+    kept = names_request(rows.where(F.col("output").isin(named)), requests, "left_anti")
+    kept.hint("rebalance", "output").write.partitionBy("output").json(staging)
+    written, superseded = files.partition_dirs(spark, staging, "output"), []
+    for name in named:
+        target, aside = f"{root}/{name}", f"{root}/_superseded/{token}/{name}"
+        files.rename(spark, target, aside)
+        if name in written:
+            files.rename(spark, written[name], target)
+        files.mark_complete(spark, target)
+        if target in wh.own_quarantine:
+            files.remove_own(spark, aside)
+        else:
+            superseded.append(aside)
+        wh.own_quarantine.add(target)
+    files.remove_own(spark, staging)
+    return superseded
+
+
+def erase_people(wh: Warehouse, requests: DataFrame, secret: str) -> Erasure:
+    """Erase people, given their clear names and birth dates, from the users table and the quarantine.
+
+    Every users row with the pseudonyms of a request goes. Asking again, or for the
+    same person twice, erases nothing more. Earlier snapshots and changes are no
+    longer read, but their files stay until the warehouse's owner deletes them.
+    """
+    people = requested_people(requests, secret)
+    superseded = erase_from_quarantine(wh, requests)
+    counts = files.staged(rows_per_key(wh.users(), people), "erased-rows")
+    if not counts.isEmpty():
+        wh.commit_users(without_people(wh.users(), people), None)
+    report = people.join(counts, MATCH_KEY, "left").withColumn("erased_rows", F.coalesce("erased_rows", F.lit(0)))
+    return Erasure(report.drop(*MATCH_KEY), superseded)
+
+
+def rekey_users(wh: Warehouse, feed: DataFrame, old: str, new: str) -> DataFrame:
+    """Move the users table to a new pseudonym key; later loads must use that key.
+
+    The table is switched only once every row is converted and written. Returns the
+    converted rows with the columns each one ``lost`` (see ``rekey``).
+    """
+    converted = files.staged(rekey(wh.users(), feed, old, new), "rekeyed-users")
+    wh.commit_users(converted.drop("lost"), None)
+    return converted
+
+
 def load_postcodes(wh: Warehouse, lookup: DataFrame) -> None:
     """Replace every row of the postcode table with the transformed lookup."""
     wh.replace_postcodes(transform_postcodes(lookup))

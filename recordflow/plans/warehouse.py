@@ -60,6 +60,7 @@ class Warehouse:
         self.database = database
         self._latest = None
         self._latest_known = False
+        self.own_quarantine: set[str] = set()  # outputs that this object wrote
 
     @property
     def users_table(self) -> str:
