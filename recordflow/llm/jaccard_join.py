@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.settrie import SetTrie
 from recordflow.llm.sieve import Sieve
-from recordflow.llm.textwords import NOT_SPACE, mix, runs, small_batches, word_groups
+from recordflow.llm.textwords import NOT_SPACE, mix, runs, small_batches, small_transfers, word_groups
 from recordflow.operators.clusters import connected_components
 from recordflow.plans.files import held, staged
 
@@ -201,7 +201,7 @@ def near_duplicates(
     smallest id of their group, or null. Other columns are ignored.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
-    with held(_sets(source, width, numerator, denominator), "shingle-sets") as keyed:
+    with small_transfers(docs.sparkSession), held(_sets(source, width, numerator, denominator), "shingle-sets") as keyed:
         sets = staged(keyed.drop("keys"), "set-digests")
         keys = keyed.select("digest", F.explode("keys").alias("key"))
         shared = keys.groupBy("key").agg(F.min("digest").alias("place"), F.max("digest").alias("last")).where("place != last")
@@ -224,7 +224,8 @@ def near_duplicates(
         met = dealt.join(classes.select("digest", "row_key"), "digest")
         members = _members(source, met.select("row_key").distinct(), width)
         found = met.join(members, "row_key").groupBy("place", "low", "high").applyInPandas(link, "digest bigint, root bigint")
-        return staged(found.where("digest != root").distinct(), name)
+        with small_transfers(docs.sparkSession):
+            return staged(found.where("digest != root").distinct(), name)
 
     tied = linked(_dealt(holders.select("digest", "place", (F.col("digest") == F.col("place")).alias("inside")), classes), "first-links")
     roots = tied.groupBy("digest").agg(F.min("root").alias("root"))

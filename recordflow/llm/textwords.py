@@ -9,13 +9,16 @@ the process, batch or position, so they compare across tasks and runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 GROUP_BYTES = 1 << 20  # texts are worked on in groups of about this size, or one text if it is longer
+TRANSFER_BYTES = 1 << 23  # texts that go to Python at once where transfers are kept small
 PIECE_BYTES = 1 << 18  # bytes hashed at a time, so that the working arrays stay in the processor's cache
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -93,6 +96,21 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
     pa.default_memory_pool().release_unused()
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands tables to Python in pieces of TRANSFER_BYTES.
+
+    Both sides hold whole pieces, and their buffers can be twice as large.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, TRANSFER_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its texts; a null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
