@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then sent down to its
 leaf. A query takes the branches in the order of how near their centres are,
 from one priority queue over the whole tree, and so reaches the likeliest leaves
 first. How many leaves it visits is calibrated on the sample, widening until
-the neighbours found there reach the wanted recall.
+the neighbours found there reach the wanted recall. A query whose leaves hold too
+few vectors goes on to further ones.
 
 Leaves and their visitors are dealt out in blocks of bounded size, and a block of
 queries meets a block of vectors as two matrices.
@@ -115,16 +116,20 @@ class VectorTree:
                 waiting += [(child, own[nearest == c]) for c, child in enumerate(below)]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first leaves that a query reaches, best branch first."""
-        near, queue, found = self.centres @ query, [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, held: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first leaves that a query reaches, best branch first.
+
+        With ``held``, the vectors in each leaf, more are visited until they hold ``rows``.
+        """
+        near, queue, found, reached = self.centres @ query, [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or reached < rows):
             _, node = heapq.heappop(queue)
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (-near[child], child))
             else:
                 found.append(self.leaf_of[node])
+                reached += 0 if held is None else held[found[-1]]
         return found
 
     def calibrate(self, sample: np.ndarray, k: int, recall: float) -> int:
@@ -178,7 +183,8 @@ def nearest_vectors(
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["leaf"] = [shared.value.visit(np.asarray(v), visits) for v in frame["vector"]]
+            asked = zip(frame["vector"], frame.pop("own"), strict=True)
+            frame["leaf"] = [shared.value.visit(np.asarray(v), visits, in_leaf, k + own) for v, own in asked]
             yield frame
 
     def blocks(placed: DataFrame, name: str) -> DataFrame:
@@ -190,7 +196,13 @@ def nearest_vectors(
 
     kind = rows.schema["id"].dataType.simpleString()
     placed = staged(rows.mapInPandas(place, f"id {kind}, vector array<double>, leaf bigint"), "placed-vectors")
-    asking = rows.withColumnRenamed("id", vector_id).where(is_query).groupBy(F.col(vector_id).alias("id")).agg(F.min("vector").alias("vector"))
+    in_leaf = np.zeros(tree.leaves if tree else 0, np.int64)
+    for leaf in placed.groupBy("leaf").count().collect():  # as many as the tree has leaves
+        in_leaf[leaf["leaf"]] = leaf["count"]
+    # The rows with a query's own id are no candidates.
+    asking = rows.withColumnRenamed("id", vector_id).where(is_query).groupBy(F.col(vector_id).alias("id")).agg(
+        F.min("vector").alias("vector"), F.count("*").alias("own")
+    )
     routed = asking.mapInPandas(route, f"id {kind}, vector array<double>, leaf array<bigint>")
     routed = staged(routed.withColumn("leaf", F.explode("leaf")), "routed-queries")
 

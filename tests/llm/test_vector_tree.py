@@ -43,3 +43,14 @@ def test_recall_of_a_deep_tree(spark, monkeypatch):
     got, want = search(spark, rows, 10), set((q, j) for q, _, j, _ in brute_force(rows, 10))
     assert len(got) == 1000
     assert len({(q, j) for q, _, j, _ in got} & want) >= 0.9 * len(want)
+
+
+def test_queries_in_small_leaves_go_on_to_others(spark, monkeypatch):
+    """Every query finds as many neighbours as asked for, even if calibration settles on one leaf."""
+    monkeypatch.setattr(vector_tree, "LEAF_ROWS", 40)
+    monkeypatch.setattr(vector_tree.VectorTree, "calibrate", lambda *_: 1)
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=8) / 20 + 3 * np.eye(8)[i % 7 if i > 2 else 7]).astype(np.float32).tolist()) for i in range(400)]
+    rows += [rows[0]] * 30  # the query's own id, which is no candidate
+    got = search(spark, rows, 20)
+    assert {q: sum(1 for r in got if r[0] == q) for q in range(0, 400, 20)} == dict.fromkeys(range(0, 400, 20), 20)
