@@ -1,7 +1,7 @@
 """Personal data found by weak supervision.
 
 Exact patterns find e-mail and IP addresses, card and phone numbers. Looser ones
-propose more: numbers and addresses in forms that may be something else. Several
+propose more: names, postal addresses, and numbers in forms that may be something else. Several
 labelers vote on every candidate: its form, a gazetteer, the words before it and
 its surroundings. None is reliable, and nobody has labelled the truth, so
 expectation maximisation over the counts of all vote patterns in the corpus
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from recordflow.plans.files import staged
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
-KINDS = [*BASE_KINDS, "phone_local", "email_spelt", "id_number"]
+KINDS = [*BASE_KINDS, "phone_local", "email_spelt", "id_number", "name", "postal_address"]
 
 # Runs are taken whole before it is known whether a match follows, so that no text
 # takes more than one pass; a match has the optional second part.
@@ -31,19 +31,59 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_AT, _DOT = (rf"(?: {word} | ?[(\[]{word}[)\]] ?)" for word in ("at", "dot"))
+_CAPITAL = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ'’-]++"
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra)\b\.? "
+_OF = r"(?:(?:de|del|della|der|den|des|du|la|las|le|les|los|van|von|zu) )*+"
+#: Frequent given names in English, German, French and Spanish.
+GIVEN_NAMES = set(
+    "Alice Amy Andrew Anna Anthony Barbara Brian Charles Daniel David Deborah Donald Edward Elizabeth Emily Emma George Helen "
+    "James Jane Jennifer Jessica John Joseph Karen Kevin Laura Linda Lisa Margaret Mary Matthew Michael Nancy Patricia Paul "
+    "Peter Rachel Richard Robert Ruth Sandra Sarah Steven Susan Thomas William "
+    "Andreas Birgit Christian Claudia Dieter Franz Hans Heike Jürgen Karl Katrin Klaus Markus Monika Sabine Stefan Ursula Wolfgang "
+    "Antoine Camille Claire François Françoise Isabelle Jacques Jean Julien Louis Luc Marie Michel Nathalie Nicolas Philippe Pierre Sophie "
+    "Alejandro Ana Antonio Carlos Carmen Diego Francisco Isabel Javier Jorge José Juan Lucía Luis Manuel María Miguel Pablo Pedro Rosa".split()
+)
 _LOOSE = {
     "phone_local": re.compile(r"(?<![\w+.-])(?<!\+[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
-    "email_spelt": re.compile(r"(?<!\w)[A-Za-z0-9._-]{2,40} ?[(\[]?at[)\]]? ?[A-Za-z0-9-]{2,40} ?[(\[]?dot[)\]]? ?[a-z]{2,6}(?!\w)"),
+    "email_spelt": re.compile(rf"(?<![\w.-])[A-Za-z0-9._-]++{_AT}(?:[A-Za-z0-9-]++{_DOT})+[a-z]{{2,}}+(?!\w)"),
     "id_number": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
+    # Any two capitalised words may look like a name; a title or a known given name makes it a candidate.
+    "name": re.compile(
+        rf"(?<![\w-])(?=[A-Z])(?:{_TITLE}(?:{_CAPITAL} |[A-Z]\. ?)?|(?:{'|'.join(sorted(GIVEN_NAMES))}) (?:[A-Z]\. ?)?){_OF}{_CAPITAL}(?!\w)"
+    ),
+    # A house number before or after the street, as English and French or as German and Spanish have it.
+    "postal_address": re.compile(
+        rf"(?<![\w.,-])[0-9]{{1,5}}[A-Za-z]? (?:{_CAPITAL} ){{1,4}}?(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Court|Boulevard|Blvd|Square|Terrace|Close)\b"
+        rf"|(?<![\w.,-])[0-9]{{1,5}}(?: bis| ter)?,? (?:rue|avenue|boulevard|place|chemin|impasse|quai|allée) {_OF}(?:l'|d')?{_CAPITAL}"
+        r"|(?<![\w-])[A-ZÄÖÜ][\w-]*+(?:(?<=straße)|(?<=strasse)|(?<=str)|(?<=weg)|(?<=platz)|(?<=gasse)|(?<=allee))\.? [0-9]{1,4}[a-z]?(?!\w)"
+        rf"|(?<!\w)(?:Calle|Avenida|Avda\.|Plaza|Paseo|Camino) {_OF}{_CAPITAL}(?: {_CAPITAL})?,? (?:n[ºo°]\.? ?)?[0-9]{{1,4}}(?!\w)"
+    ),
 }
 #: Words that announce personal data, in English, German, French and Spanish.
-CUES = re.compile(
-    r"\b(?:phone|tel|telephone|call|mobile|fax|telefon|anruf|téléphone|teléfono|mail|e-mail|contact|kontakt|correo|write|reach"
-    r"|ssn|social security|ip|address|adresse|dirección|card|visa|karte|carte|tarjeta)\b[^\n]{0,12}$",
-    re.I,
+_NUMBER_CUES = (
+    "phone|tel|telephone|call|mobile|fax|telefon|anruf|téléphone|teléfono|mail|e-mail|contact|kontakt|correo|write|reach"
+    "|ssn|social security|ip|address|adresse|dirección|card|visa|karte|carte|tarjeta"
+)
+_NAME_CUES = (
+    "name|named|dear|regards|sincerely|signed|contact|ask for|i am|heiße|liebe|lieber|grüße|kontakt|appelle|nom|cher|chère"
+    "|cordialement|llamo|nombre|estimado|estimada|querido|querida|saludos"
 )
-#: Top-level domains in wide use.
-DOMAINS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu"}
+_ADDRESS_CUES = (
+    "address|live at|lives at|living at|ship to|deliver to|resident at|adresse|anschrift|wohne|wohnt|wohnhaft|habite|domicile"
+    "|demeurant|dirección|domicilio|vivo en|vive en"
+)
+
+
+def _announced(cues: str) -> re.Pattern:
+    return re.compile(rf"\b(?:{cues})\b[^\n]{{0,12}}$", re.I)
+
+
+CUES = {kind: _announced(_NUMBER_CUES) for kind in KINDS} | {"name": _announced(_NAME_CUES), "postal_address": _announced(_ADDRESS_CUES)}
+#: Top-level domains in wide use, besides those of countries, which have two letters.
+DOMAINS = {"com", "org", "net", "edu", "gov", "info"}
+#: A postal code and the beginning of a town, or a British postcode.
+_POSTCODE = re.compile(r"\b(?:[0-9]{4,5} [A-ZÀ-Þ]|[A-Z]{1,2}[0-9][0-9A-Z]? ?[0-9][A-Z]{2}\b|[A-Z]{2} [0-9]{5}\b)")
 LABELERS = ["form", "gazetteer", "context", "surroundings"]
 
 
@@ -78,17 +118,23 @@ def _votes(kind: str, text: str, start: int, end: int) -> list[int]:
     digits = re.sub(r"[^0-9]", "", span)
     if kind.startswith("email"):
         form = 1 if re.search(r"[._0-9-]", re.split(r"@| ?[(\[]?at", span)[0]) or kind == "email" or re.search(r"[(\[]", span) else -1
-        known = 1 if re.split(r"\.| ", span)[-1].lower() in DOMAINS else -1
+        domain = re.split(r"[^A-Za-z0-9]", span)[-1].lower()
+        known = 1 if len(domain) == 2 or domain in DOMAINS else -1
     elif kind in ("phone", "phone_local"):
         form = 1 if len(set(digits)) > 3 else -1
         known = -1 if kind == "phone_local" and (digits[0] in "01" or digits[3] in "01") else 1
     elif kind == "id_number":
         form = 1 if len(set(digits)) > 3 else -1
         known = -1 if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000" else 1
+    elif kind == "name":
+        form = 1 if re.match(_TITLE, span) else 0
+        known = 0 if GIVEN_NAMES.isdisjoint(span.split()) else 1
+    elif kind == "postal_address":
+        form, known = (1 if len(digits) < 5 else -1), (1 if _POSTCODE.search(text[end : end + 40]) else 0)
     else:
         form, known = (1 if len(set(digits)) > 3 else -1), 0
     around = text[max(0, start - 1) : start] + text[end : end + 1]
-    return [form, known, 1 if CUES.search(text[max(0, start - 40) : start]) else 0, -1 if re.search(r"[\w/=_#]", around) else 1]
+    return [form, known, 1 if CUES[kind].search(text[max(0, start - 40) : start]) else 0, -1 if re.search(r"[\w/=_#]", around) else 1]
 
 
 def candidates(text: str) -> list[dict]:
