@@ -28,7 +28,7 @@ from recordflow.operators.merge import merge_preview as preview_merge
 from recordflow.operators.transform import flatten_people, pseudonymize_people as pseudonymize_valid
 from recordflow.operators.transform import transform_postcodes
 from recordflow.plans import loads
-from recordflow.plans.files import shared_folder
+from recordflow.plans.files import shared_folder, staged
 from recordflow.plans.warehouse import Warehouse
 from recordflow.sources import concat_json
 from recordflow.sources.tables import LandedTables
@@ -334,6 +334,16 @@ def feed_file_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return concat_json.feed_file_bad_records(LandedTables(spark, data_dir).feed_files)
 
 
+def feed_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected objects of the raw feed files with text and reasons, also written to each batch's quarantine."""
+    rejects = staged(concat_json.feed_file_rejects(LandedTables(spark, data_dir).feed_files), "file-rejects")
+    # One id per load batch with rejects: a bounded list of work units.
+    with_rejects = sorted(r["batch_id"] for r in rejects.select("batch_id").distinct().collect())
+    columns = ["file_id", "object_no", "raw_text", "failed_rules"]
+    loads.write_quarantine(new_warehouse(spark, "feed_file_rejects"), rejects, with_rejects, columns=columns)
+    return rejects
+
+
 def feed_file_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return concat_json.feed_file_unknown_fields(LandedTables(spark, data_dir).feed_files)
 

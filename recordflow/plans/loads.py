@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -65,9 +66,14 @@ class LoadReport:
 
 
 def write_quarantine(
-    wh: Warehouse, rejects: DataFrame, batch_ids: list[str], stamp: str | None = None, resume: bool = False
+    wh: Warehouse,
+    rejects: DataFrame,
+    batch_ids: list[str],
+    stamp: str | None = None,
+    resume: bool = False,
+    columns: Sequence[str] = RAW_FIELDS,
 ) -> None:
-    """Write each batch's rejected rows as JSON Lines under ``Fail_Record_<stamp or batch>``.
+    """Write ``columns`` of each batch's rejected rows as JSON Lines under ``Fail_Record_<stamp or batch>``.
 
     Nothing is written for a batch without rejects. An existing output makes
     the load fail before anything is written, unless ``resume`` is set: then a
@@ -92,7 +98,7 @@ def write_quarantine(
     # Rows of a batch are gathered so each batch gets few files; adaptive
     # execution still splits a batch holding many rejects over several tasks.
     rows = rejects.where(F.col("batch_id").isin(todo))
-    by_batch = rows.select("batch_id", *RAW_FIELDS).hint("rebalance", "batch_id")
+    by_batch = rows.select("batch_id", *columns).hint("rebalance", "batch_id")
     by_batch.write.partitionBy("batch_id").json(staging)
     for batch_id, path in files.partition_dirs(spark, staging, "batch_id").items():
         if batch_id in present:

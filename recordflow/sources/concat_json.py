@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.functions.rules import failed_rules
 from recordflow.schemas import RAW_FIELDS, RAW_PERSON_SCHEMA
 
 OBJECT_BREAK = r"\n(?=\{)"
@@ -90,6 +91,23 @@ def parse_feed_files(files: DataFrame, rebalance: bool = True) -> DataFrame:
     )
 
 
+def _raw_text() -> Column:
+    """An object's text without trailing white space."""
+    return F.regexp_replace(F.col("text"), r"\s+\z", "")
+
+
+def feed_file_rejects(files: DataFrame) -> DataFrame:
+    """Objects that a load would reject, with their own text and every reason.
+
+    An object that is not valid JSON has the single reason ``not_json``; the others
+    name the quality rules that they break. Repeated objects each have a row.
+    """
+    objects = split_objects(files, ["file_id", "batch_id"]).withColumn("raw_text", _raw_text())
+    reasons = F.when(F.col("parsed"), failed_rules()).otherwise(F.array(F.lit("not_json")))
+    judged = parse_objects(objects).withColumn("failed_rules", reasons)
+    return judged.where(F.size("failed_rules") > 0).select("file_id", "batch_id", "object_no", "raw_text", "failed_rules")
+
+
 def feed_file_bad_records(files: DataFrame) -> DataFrame:
     """Objects that are not valid JSON, with their text minus trailing white space."""
     objects = split_objects(files, ["file_id", "path"])
@@ -97,7 +115,7 @@ def feed_file_bad_records(files: DataFrame) -> DataFrame:
         "file_id",
         "path",
         "object_no",
-        F.regexp_replace(F.col("text"), r"\s+\z", "").alias("raw_text"),
+        _raw_text().alias("raw_text"),
     )
 
 
