@@ -147,3 +147,39 @@ def test_bounded_hours_match_batch_with_restart(spark, scratch, shuffled_feed):
     assert hours.agg(F.sum("late_rows")).first()[0] > 0
     carried = spark.read.parquet(f"{folders.output('quality_by_hour_bounded')}/open/epoch=4")
     assert 0 < carried.count() <= 73 < hours.count()
+
+
+@pytest.fixture(scope="module")
+def tables_in_parts(tmp_path_factory):
+    """The landed tables, each a folder of part files instead of one file."""
+    root = tmp_path_factory.mktemp("parts")
+    for table in ("person_feed", "feed_files", "postcode_lookup", "person_store"):
+        data = pq.read_table(os.path.join(data_dir(FOLDER), f"{table}.parquet"))
+        os.makedirs(root / f"{table}.parquet")
+        half = len(data) // 2
+        for part, rows in enumerate((data.slice(0, half), data.slice(half))):
+            pq.write_table(rows, root / f"{table}.parquet" / f"part-{part}.parquet")
+    return str(root)
+
+
+def rows_by_hour(spark, folder):
+    flagged = quality.flag_rules(LandedTables(spark, folder).person_feed).where("created_at is not null")
+    hour = F.date_trunc("hour", "created_at").alias("window_start")
+    return flagged.groupBy(hour).agg(F.count("*").alias("rows"), F.count_if("rejected").alias("rejected_rows"))
+
+
+def record_positions(spark, folder):
+    return LandedTables(spark, folder).person_feed.select("source_file", "record_no").distinct()
+
+
+# Each streaming job with the batch result that it must give, in the columns that are not generated.
+STREAMED = {
+    "stream_batch_quality_metrics": jobs.feed_quality_metrics,
+}
+
+
+@pytest.mark.parametrize("job", STREAMED)
+def test_streams_read_tables_in_parts(spark, tables_in_parts, job):
+    want = STREAMED[job](spark, tables_in_parts)
+    columns = [c for c in want.columns if c != "id"]
+    same(getattr(jobs, job)(spark, tables_in_parts).select(columns), want.select(columns))
