@@ -175,6 +175,7 @@ def record_positions(spark, folder):
 # Each streaming job with the batch result that it must give, in the columns that are not generated.
 STREAMED = {
     "stream_batch_quality_metrics": jobs.feed_quality_metrics,
+    "stream_feed_rejects": jobs.feed_rejects,
 }
 
 
