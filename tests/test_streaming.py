@@ -176,6 +176,7 @@ def record_positions(spark, folder):
 STREAMED = {
     "stream_batch_quality_metrics": jobs.feed_quality_metrics,
     "stream_feed_rejects": jobs.feed_rejects,
+    "stream_load_users": jobs.load_users_backfill,
 }
 
 
