@@ -177,6 +177,7 @@ STREAMED = {
     "stream_batch_quality_metrics": jobs.feed_quality_metrics,
     "stream_feed_rejects": jobs.feed_rejects,
     "stream_load_users": jobs.load_users_backfill,
+    "stream_drop_redeliveries": record_positions,
 }
 
 
