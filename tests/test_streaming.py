@@ -178,6 +178,7 @@ STREAMED = {
     "stream_feed_rejects": jobs.feed_rejects,
     "stream_load_users": jobs.load_users_backfill,
     "stream_drop_redeliveries": record_positions,
+    "stream_parse_feed_files": jobs.parse_feed_files,
 }
 
 
