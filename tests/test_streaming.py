@@ -179,6 +179,7 @@ STREAMED = {
     "stream_load_users": jobs.load_users_backfill,
     "stream_drop_redeliveries": record_positions,
     "stream_parse_feed_files": jobs.parse_feed_files,
+    "stream_people_by_country": jobs.feed_people_by_country,
 }
 
 
