@@ -180,6 +180,7 @@ STREAMED = {
     "stream_drop_redeliveries": record_positions,
     "stream_parse_feed_files": jobs.parse_feed_files,
     "stream_people_by_country": jobs.feed_people_by_country,
+    "stream_quality_by_hour": rows_by_hour,
 }
 
 
