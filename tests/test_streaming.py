@@ -181,6 +181,7 @@ STREAMED = {
     "stream_parse_feed_files": jobs.parse_feed_files,
     "stream_people_by_country": jobs.feed_people_by_country,
     "stream_quality_by_hour": rows_by_hour,
+    "stream_quality_by_hour_watermarked": rows_by_hour,
 }
 
 
