@@ -70,3 +70,29 @@ def test_filters_reach_the_scan(spark):
     text = plan_text(feed.where("batch_id = '20260302_020000'").select("email"))
     assert "PushedFilters: [IsNotNull(batch_id), EqualTo(batch_id,20260302_020000)]" in text
     assert "ReadSchema: struct<batch_id:string,email:string>" in text
+
+
+def shuffles(step) -> int:
+    """Shuffles of a physical plan, without those behind cached tables."""
+    below = step.children()
+    return (step.nodeName() == "Exchange") + sum(shuffles(below.apply(i)) for i in range(below.size()))
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_upsert_shuffles_only_the_stored_rows_again(spark, no_broadcasts):
+    """The source lies together by key once conflicts are known, so its changes need no further shuffle."""
+    t = LandedTables(spark, data_dir("sf0.001"))
+    source = pseudonymize_people(valid_rows(flag_rules(t.person_feed)), session_secret(spark)).persist()
+    plan = plan_upsert(t.person_store, source)
+    try:
+        assert shuffles(plan.changes._jdf.queryExecution().executedPlan().initialPlan()) == 1
+    finally:
+        plan.release()
+        source.unpersist()
