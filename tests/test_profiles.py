@@ -178,3 +178,13 @@ def test_candidate_pairs_have_no_limit_for_a_group(spark):
     schema = "node int, n_given string, n_family string, n_email string, n_dob date, n_pc string, n_street string, n_sex string"
     pairs = matching.candidate_pairs(spark.createDataFrame(rows, schema)).select("l.node", "r.node").collect()
     assert sorted(map(tuple, pairs)) == [(i, j) for i in range(20) for j in range(i + 1, 20)]
+
+
+def test_pairs_turned_away_early_would_not_match(spark):
+    """The early test keeps every pair that scores the threshold, and turns most others away."""
+    t = LandedTables(spark, data_dir("sf0.1"))
+    featured = matching.pair_features(matching.labelled_pairs(matching.with_fold(t.match_labels), t.person_feed)).cache()
+    model = matching.train_match_model(featured.where("fold = 'train'"))
+    judged = model.score(featured.withColumn("kept", model.may_reach(0.9))).select("kept", "score").collect()
+    assert all(r.kept == (r.score >= 0.9) for r in judged)
+    assert 0 < sum(r.kept for r in judged) < len(judged)
