@@ -8,6 +8,7 @@ from conftest import data_dir
 
 from recordflow import jobs
 from recordflow.functions.pseudonyms import session_secret
+from recordflow.operators import clusters
 from recordflow.operators.merge import plan_upsert
 from recordflow.operators.quality import flag_rules, valid_rows
 from recordflow.operators.transform import pseudonymize_people
@@ -96,3 +97,12 @@ def test_upsert_shuffles_only_the_stored_rows_again(spark, no_broadcasts):
     finally:
         plan.release()
         source.unpersist()
+
+
+def test_single_keys_are_dropped_in_two_shuffles(spark, no_broadcasts, monkeypatch):
+    """Links are not made distinct before the keys that link nothing are gone."""
+    written, put = [], clusters._RoundTables.put
+    monkeypatch.setattr(clusters._RoundTables, "put", lambda tables, df: written.append(df) or put(tables, df))
+    edges = spark.createDataFrame([(1, "a"), (2, "a"), (2, "a"), (3, "b")], "node int, key string")
+    assert sorted(map(tuple, clusters.connected_components(edges).collect())) == [(1, 1), (2, 1)]
+    assert shuffles(written[0]._jdf.queryExecution().executedPlan().initialPlan()) == 2
