@@ -53,10 +53,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to; null and empty texts have none."""
+    """Token ids of each document, and the text that they decode to; null and empty texts have none.
+
+    The ids are stored before they are decoded: otherwise each task would need two Python
+    workers at once, and all of them would keep their memory during later work.
+    """
     words = vocabulary()
     encoded = bpe.encode(docs, words).select("doc_id", "lang", "source", "token_ids")
-    return bpe.decode(encoded, words)
+    return bpe.decode(staged(encoded, "token-ids"), words)
 
 
 STAGES = [

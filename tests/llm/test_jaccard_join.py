@@ -111,3 +111,11 @@ def test_tree_finds_the_links_of_all_pairs():
         sets = list({s.tobytes(): s for s in sets}.values())
         assert SetTrie(sets, 85, 100).components() == all_pairs([set(s.tolist()) for s in sets])
 
+
+
+def test_shared_keys_of_every_part(spark):
+    keys = [*range(-6, 7), 2**63 - 1, -(2**63)]
+    rows = [(30, keys), (10, keys[::2]), (20, keys[::3]), (30, keys), (None, [])]
+    found = jaccard_join._shared_keys(spark.createDataFrame(rows, "digest bigint, keys array<bigint>")).collect()
+    places = {k: 10 if i % 2 == 0 else 20 for i, k in enumerate(keys) if i % 2 == 0 or i % 3 == 0}
+    assert sorted((r["key"], r["place"]) for r in found) == sorted(places.items())

@@ -53,3 +53,10 @@ def test_planted_documents_go(spark, scratch):
     assert sorted(out) == [*range(40), 103]
     assert [len(v) for v in out.values()] == [1] * 41
     assert key.lower() not in out[103][0].lower().replace(" ", "") and "yes" in out[103][0]
+
+
+def test_no_task_needs_two_python_workers_for_tokens(spark):
+    docs = spark.createDataFrame([(1, "some words", "xa", "s", 10)], "doc_id long, text string, lang string, source string, n_chars long")
+    tokens = corpus_pipeline.tokenize(spark, docs, data_dir("odd"))
+    assert tokens._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [r["decoded"] for r in tokens.collect()] == ["some</w> words</w>"]
