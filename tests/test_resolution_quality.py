@@ -1,9 +1,13 @@
 """Quality of the learned resolution: counts on hand rows, and its limits on the landed tables."""
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from recordflow import jobs
+from recordflow.operators import clusters, matching
 from recordflow.operators.matching import resolution_quality
+from recordflow.operators.quality import flag_rules
+from recordflow.sources.tables import LandedTables
 
 
 def test_counts_by_fold(spark):
@@ -30,3 +34,41 @@ def test_held_out_pairs_are_resolved(spark):
     test = rows["test"]
     assert test.together_pairs - test.correct_pairs <= max(1, 0.05 * test.together_pairs)
     assert test.same_pairs - test.correct_pairs <= max(1, 0.05 * test.same_pairs)
+
+
+def test_exact_links_are_closed_once(spark, monkeypatch):
+    """Only one search for components goes through all records; the next sees the clusters that the model joins."""
+    folder, searched = data_dir("sf0.001"), []
+
+    def search(edges, *columns, find=clusters.connected_components):
+        searched.append(edges.count())
+        return find(edges, *columns)
+
+    for module in (clusters, matching):
+        monkeypatch.setattr(module, "connected_components", search)
+    jobs.resolve_people_learned_quality(spark, folder).collect()
+    records = flag_rules(LandedTables(spark, folder).person_feed).where(~F.col("rejected")).count()
+    assert sum(n > records / 2 for n in searched) == 1
+
+
+def test_learned_links_join_whole_clusters(spark):
+    """Made-up people: exact links, equal fields in another spelling, and a misspelt name end in one person."""
+    t = LandedTables(spark, data_dir("sf0.01"))
+    home = ("1 Test Street", "AB1 2CD")
+    rows = [
+        ("b", 1, "ann.test@example.com", "Annora", "Testley", "F", "1980-02-03", home),
+        ("b", 1, "other@example.com", "Annora", "Testley", "F", "1980-02-03", home),  # the same record, with another email
+        ("a", 9, "OTHER@example.com", "Zed", "Elsewhere", "M", "1950-01-01", None),
+        ("c", 1, None, "Bertram", "Testley", "M", "1970-05-06", home),
+        ("c", 2, None, "BERTRAM", "testley", "M", "1970-05-06", home),
+        ("d", 1, "ann.test@example.org", "Anora", "Testley", "F", "1980-02-03", home),
+        ("e", 1, None, "Carl", "Alone", "M", "1990-07-08", None),
+    ]
+    schema = (
+        "source_file string, record_no int, email string, givenName string, familyName string, sex string, "
+        "dateOfBirth string, address struct<street: string, postcode: string>"
+    )
+    people = matching.resolve_people(t.person_feed, t.match_labels, spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, people.collect())) == [
+        ("a", 9, "a", 9, 3), ("b", 1, "a", 9, 3), ("c", 1, "c", 1, 2), ("c", 2, "c", 1, 2), ("d", 1, "a", 9, 3), ("e", 1, "e", 1, 1),
+    ]
